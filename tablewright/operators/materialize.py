@@ -219,12 +219,14 @@ def replace_table(spark: SparkSession, target: str | RelationName, query: Query,
                   sql_header: Iterable[str] | str | None = None,
                   keep_docs: bool = True,
                   suffix: str = "swap",
+                  properties: dict[str, str] | None = None,
                   fail_after: str | None = None) -> RelationName:
     """Rebuild a table in full from its query through stage-and-swap.
 
     Readers see the old contents until the swap and the new ones after it; a
     failed build keeps the old table. Partitioning, comments and properties
-    of the old table carry over. ``fail_after`` ('stage' or 'backup') stops
+    of the old table carry over; ``properties`` are set on top, in the same
+    publish. ``fail_after`` ('stage' or 'backup') stops
     the swap at that step, to exercise recovery.
     """
     rel = _as_name(spark, target)
@@ -249,6 +251,8 @@ def replace_table(spark: SparkSession, target: str | RelationName, query: Query,
             comment, props, cols = docs
             props = {k: v for k, v in props.items() if k != LAST_ALTERED}
             apply_docs(spark, staged, comment, props, cols)
+        if properties:
+            set_properties(spark, staged, properties)
     except Exception:
         drop_relation(spark, staged)
         raise

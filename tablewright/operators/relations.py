@@ -66,7 +66,7 @@ def is_external(spark: SparkSession, rel: RelationName) -> bool:
 
 
 def partition_columns(spark: SparkSession, rel: RelationName) -> list[str]:
-    cols = spark.catalog.listColumns(rel.identifier, rel.schema)
+    cols = spark.catalog.listColumns(rel.quoted)
     return [c.name for c in cols if c.isPartition]
 
 
