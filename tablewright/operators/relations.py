@@ -66,8 +66,20 @@ def is_external(spark: SparkSession, rel: RelationName) -> bool:
 
 
 def partition_columns(spark: SparkSession, rel: RelationName) -> list[str]:
-    cols = spark.catalog.listColumns(rel.quoted)
-    return [c.name for c in cols if c.isPartition]
+    """Partition columns of a table, in order (read from DESCRIBE, which is cheap)."""
+    rows = spark.sql(f"DESCRIBE TABLE {rel.quoted}").collect()
+    out, in_section = [], False
+    for r in rows:
+        name = (r["col_name"] or "").strip()
+        if name == "# Partition Information":
+            in_section = True
+            continue
+        if in_section:
+            if not name or (name.startswith("#") and name != "# col_name"):
+                break
+            if name != "# col_name":
+                out.append(name)
+    return out
 
 
 def drop_relation(spark: SparkSession, name: str | RelationName) -> bool:
@@ -92,9 +104,8 @@ def repair_partitions(spark: SparkSession, rel: RelationName) -> None:
     folder, so the table reads as empty and dropping the old name's successor
     can delete the data. Syncing right after each rename prevents both.
     """
-    if relation_type(spark, rel) == "table" and partition_columns(spark, rel):
+    if partition_columns(spark, rel):
         spark.sql(f"MSCK REPAIR TABLE {rel.quoted} SYNC PARTITIONS")
-    if relation_type(spark, rel) == "table":
         spark.sql(f"REFRESH TABLE {rel.quoted}")
 
 
