@@ -110,13 +110,14 @@ def repair_partitions(spark: SparkSession, rel: RelationName) -> None:
 
 
 def rename_relation(spark: SparkSession, source: str | RelationName,
-                    target: str | RelationName) -> bool:
+                    target: str | RelationName, view_sql: str | None = None) -> bool:
     """Publish a table or view under a new name; a missing source does nothing.
 
     A table stays in its schema and takes only the new identifier; its
     partitions are repaired at once. A view is recreated under the full new
-    name from its stored text, with its comment and properties, and the old
-    view is dropped.
+    name, from its stored text or from ``view_sql`` when the view is to read
+    renamed relations, with its comment and properties; the old view is
+    dropped.
     """
     src = source if isinstance(source, RelationName) else RelationName.parse(spark, source)
     dst = target if isinstance(target, RelationName) else RelationName.parse(spark, target)
@@ -134,9 +135,12 @@ def rename_relation(spark: SparkSession, source: str | RelationName,
         raise RelationExists(f"cannot rename {src} to {dst}: the name is taken")
     info = describe_view(spark, src)
     props = view_properties(spark, src)
-    create_view_from_text(spark, dst, info["View Text"],
-                          info.get("View Catalog and Namespace", ""),
-                          columns=view_column_comments(spark, src))
+    if view_sql is not None:
+        create_view_from_text(spark, dst, view_sql)
+    else:
+        create_view_from_text(spark, dst, info["View Text"],
+                              info.get("View Catalog and Namespace", ""),
+                              columns=view_column_comments(spark, src))
     if props:
         set_properties(spark, dst, props)
     comment = info.get("Comment")
