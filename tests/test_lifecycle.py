@@ -56,3 +56,11 @@ def test_project_run_builds_in_order(spark, root_small):
               Model("c", "SELECT * FROM {b}"), Model("d", "SELECT 2 AS y", "view")]
     out = {r["model_name"]: r["status"] for r in run_project(spark, models, {}, "tw_project_fail").collect()}
     assert out == {"a": "success", "b": "error", "c": "skipped", "d": "success"}
+
+
+@pytest.mark.parametrize("which", ["root_mid", "root_odd"])
+def test_docs_reports_match_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(documentation.docs_coverage(spark, root), documentation.DOCS_COVERAGE_SQL, root)
+    assert_same(documentation.documented_catalog(spark, root), documentation.DOCUMENTED_CATALOG_SQL, root)
+    assert_same(documentation.persist_docs_run(spark, root), documentation.PERSIST_DOCS_SQL, root)
