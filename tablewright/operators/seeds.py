@@ -14,6 +14,7 @@ loads and its bad lines are kept with a reason:
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,8 @@ PLAIN_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 TypeSpec = Mapping[str, Mapping[str, str]]
 
+log = logging.getLogger(__name__)
+
 
 def seed_name(file_name: Column) -> Column:
     """The file's base name without .csv."""
@@ -89,12 +92,14 @@ def rejected_lines(lines: DataFrame, types: TypeSpec) -> DataFrame:
 
 
 def file_outcomes(lines: DataFrame, types: TypeSpec) -> DataFrame:
-    """One row per file: file_name, seed_name, loaded, n_rows, n_columns, topic, header."""
+    """One row per file: file_name, seed_name, loaded, n_rows, n_columns, topic, header and
+    first_bad_line (the first rejected line, NULL when none)."""
     headers = header_rows(lines)
     per_file = (checked_lines(lines, types)
                 .groupBy(F.col("file_name").alias("_f"))
                 .agg(F.count(F.lit(1)).alias("_records"),
-                     F.count_if(F.col("reason").isNotNull()).alias("_rejects")))
+                     F.count_if(F.col("reason").isNotNull()).alias("_rejects"),
+                     F.min(F.when(F.col("reason").isNotNull(), F.col("line_no"))).alias("first_bad_line")))
     loaded = F.col("header").isNotNull() & (F.coalesce(F.col("_rejects"), F.lit(0)) == 0)
     return (headers.join(per_file, F.col("file_name") == F.col("_f"), "left")
             .select("file_name", seed_name(F.col("file_name")).alias("seed_name"),
@@ -102,7 +107,7 @@ def file_outcomes(lines: DataFrame, types: TypeSpec) -> DataFrame:
                     F.when(loaded, F.coalesce(F.col("_records"), F.lit(0))).otherwise(0)
                     .cast("bigint").alias("n_rows"),
                     F.coalesce(F.size("header"), F.lit(0)).cast("int").alias("n_columns"),
-                    topic(F.col("file_name")).alias("topic"), "header"))
+                    topic(F.col("file_name")).alias("topic"), "header", "first_bad_line"))
 
 
 def loaded_records(lines: DataFrame, types: TypeSpec, topic_name: str,
@@ -127,6 +132,7 @@ def write_seed_tables(spark: SparkSession, lines: DataFrame, types: TypeSpec, sc
     files = outcomes.collect()
     for row in files:
         if not row["loaded"]:
+            log.warning("seed %s not loaded: first bad line %s", row["file_name"], row["first_bad_line"])
             continue
         declared = types.get(row["topic"], {})
         cols = [(convert(field(c), declared[c]) if c in declared else field(c)).alias(c)
