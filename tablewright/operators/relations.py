@@ -133,7 +133,12 @@ def rename_relation(spark: SparkSession, source: str | RelationName,
         return True
     if relation_type(spark, dst) is not None:
         raise RelationExists(f"cannot rename {src} to {dst}: the name is taken")
-    info = describe_view(spark, src)
+    try:
+        info = describe_view(spark, src)
+    except Exception:
+        if view_sql is None:
+            raise
+        info = {}
     props = view_properties(spark, src)
     if view_sql is not None:
         create_view_from_text(spark, dst, view_sql)
