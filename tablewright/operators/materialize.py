@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timestamps import ntz_lit
 from .relations import (
     RelationError,
     RelationExists,
@@ -280,5 +281,5 @@ def with_load_time(df: DataFrame, column: str = "load_ts",
     if at is None:
         value: Column = F.current_timestamp().cast("timestamp_ntz")
     else:
-        value = F.lit(at).cast("timestamp_ntz")
+        value = ntz_lit(at)
     return df.withColumn(column, value)

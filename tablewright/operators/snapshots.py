@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.timestamps import ntz_lit
 from .materialize import create_table_as, replace_table
 from .relations import RelationName, relation_type, table_properties
 
@@ -138,7 +139,7 @@ def snapshot_check(spark: SparkSession, target: str | RelationName, rows: DataFr
     returns, a new version opens even with equal values.
     """
     rel = _as_name(spark, target)
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz_lit(as_of)
 
     def build(history: DataFrame) -> DataFrame:
         opens = F.lit(False)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_code
+from ..functions.timestamps import micros_between, ntz_lit
 from ..functions.versions import check_rows, latest_postings
 from ..sources.tables import Tables
 
@@ -32,10 +33,6 @@ SELECT * EXCLUDE (_rn) FROM (
 """
 
 
-def _micros(c: str):
-    return F.unix_micros(F.col(c).cast("timestamp"))
-
-
 # ------------------------------------------------------ account_daily_balance
 
 ACCOUNT_DAILY_BALANCE_SQL = f"""
@@ -154,7 +151,7 @@ def dormant_accounts_frame(extracts: DataFrame, postings: DataFrame,
     last_id = extracts.agg(F.max("extract_id").alias("_last"))
     last = extracts.join(last_id, F.col("extract_id") == F.col("_last"), "left_semi")
     chosen = check_rows(last).where(F.col("status") == "ACTIVE")
-    recent = (postings.where(F.col("booked_at") >= F.lit(since).cast("timestamp_ntz"))
+    recent = (postings.where(F.col("booked_at") >= ntz_lit(since))
               .where(F.col("account_id").isNotNull())
               .select(F.col("account_id").alias("_acct")).distinct())
     return (chosen.join(recent, F.col("account_id") == F.col("_acct"), "left_anti")
@@ -191,7 +188,7 @@ def late_postings_report_frame(postings: DataFrame) -> DataFrame:
     per_batch = postings.groupBy("batch_id").agg(F.max("booked_at").alias("_mx"))
     w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     cursor = per_batch.select(F.col("batch_id").alias("_b"), F.max("_mx").over(w).alias("_prev"))
-    lag = _micros("loaded_at") - _micros("booked_at")
+    lag = micros_between("booked_at", "loaded_at")
     return (postings.join(cursor, F.col("batch_id") == F.col("_b"))
             .groupBy("batch_id")
             .agg(F.count(F.lit(1)).alias("n_rows"),

@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timestamps import ntz_lit
 from ..functions.versions import POSTING_COLUMNS, latest_postings
 from ..operators import materialize as mat
 from ..operators.evolve import retype_column
@@ -290,7 +291,7 @@ def account_day_totals(postings: DataFrame, built_at: dt.datetime) -> DataFrame:
     return (postings.groupBy("account_id", F.to_date("booked_at").alias("booked_day"))
             .agg(F.count(F.lit(1)).alias("n_postings"),
                  F.sum("amount").cast("decimal(25,2)").alias("total_amount"))
-            .withColumn("built_at", F.lit(built_at).cast("timestamp_ntz")))
+            .withColumn("built_at", ntz_lit(built_at)))
 
 
 def build_account_day_totals(spark: SparkSession, root: str, schema: str,

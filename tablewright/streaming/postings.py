@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.timestamps import ntz_lit
 from ..functions.versions import first_per_key
 from ..operators.incremental import merge_run
 from ..operators.materialize import create_table_as, replace_table
@@ -119,7 +120,7 @@ def hourly_stream(spark: SparkSession, stream: DataFrame, target: RelationName,
             counted = batch
         else:
             limit = dt.datetime.fromisoformat(old_mark) - lateness
-            counted = batch.where(F.col(event_col) >= F.lit(limit).cast("timestamp_ntz"))
+            counted = batch.where(F.col(event_col) >= ntz_lit(limit))
         hourly = (counted.groupBy(F.window(event_col, "1 hour").alias("w"))
                   .agg(F.count(F.lit(1)).alias("n_rows"),
                        F.sum(value_col).cast("decimal(25,2)").alias("total_amount"))
@@ -152,7 +153,7 @@ def hourly_stream(spark: SparkSession, stream: DataFrame, target: RelationName,
 def _emit_closed(spark: SparkSession, target: RelationName, closed: RelationName,
                  limit: dt.datetime) -> None:
     """Append windows that ended at or before ``limit`` and were not emitted yet."""
-    final = spark.table(target.quoted).where(F.col("window_end") <= F.lit(limit).cast("timestamp_ntz"))
+    final = spark.table(target.quoted).where(F.col("window_end") <= ntz_lit(limit))
     if relation_type(spark, closed) is None:
         create_table_as(spark, closed, final)
         return
