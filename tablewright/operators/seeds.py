@@ -141,3 +141,21 @@ def write_seed_tables(spark: SparkSession, lines: DataFrame, types: TypeSpec, sc
         replace_table(spark, RelationName(schema, row["seed_name"]), recs)
     return spark.createDataFrame(files, outcomes.schema).select(
         "file_name", "seed_name", "loaded", "n_rows", "n_columns")
+
+
+def load_csv(spark: SparkSession, path: str, target: RelationName,
+             column_types: Mapping[str, str] | None = None) -> RelationName:
+    """Load CSV files with a header row into a typed table; a rerun replaces its rows.
+
+    Fields keep their spaces; quoted fields may span lines. A malformed row
+    or a value that does not convert to its declared type fails the load and
+    leaves any earlier table as it was.
+    """
+    raw = (spark.read.option("header", True).option("mode", "FAILFAST")
+           .option("multiLine", True).option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .csv(path))
+    types = {k.lower(): v for k, v in (column_types or {}).items()}
+    cols = [F.col(c).cast(types[c.lower()]).alias(c) if c.lower() in types else F.col(c)
+            for c in raw.columns]
+    return replace_table(spark, target, raw.select(*cols))
