@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.csv_lines import header_rows, parse_lines
-from .materialize import replace_table
-from .relations import RelationName
+from .materialize import create_table_as, replace_table
+from .relations import RelationName, drop_relation
 
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 PLAIN_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -124,21 +124,30 @@ def loaded_records(lines: DataFrame, types: TypeSpec, topic_name: str,
 def write_seed_tables(spark: SparkSession, lines: DataFrame, types: TypeSpec, schema: str) -> DataFrame:
     """Write one table per cleanly loading file, named after it; returns the file outcomes.
 
-    A rerun replaces each seed table's rows. The outcomes are small (one row
-    per file) and drive the loop on the driver; each table is its own write.
+    The lines are parsed and checked once into a staging table partitioned by
+    file, so each seed table's write reads only its own file's partition. A
+    rerun replaces each seed table's rows. The outcomes are small (one row per
+    file) and drive the loop on the driver; each table is its own write.
     """
     outcomes = file_outcomes(lines, types)
-    checked = checked_lines(lines, types)
     files = outcomes.collect()
-    for row in files:
-        if not row["loaded"]:
-            log.warning("seed %s not loaded: first bad line %s", row["file_name"], row["first_bad_line"])
-            continue
-        declared = types.get(row["topic"], {})
-        cols = [(convert(field(c), declared[c]) if c in declared else field(c)).alias(c)
-                for c in row["header"]]
-        recs = checked.where(F.col("file_name") == row["file_name"]).select(*cols)
-        replace_table(spark, RelationName(schema, row["seed_name"]), recs)
+    staged = RelationName(schema, "tmp__seed_lines")
+    drop_relation(spark, staged)
+    create_table_as(spark, staged, checked_lines(lines, types).select(
+        "fields", "header", "line_no", "file_name"), partition_by=["file_name"])
+    try:
+        checked = spark.table(staged.quoted)
+        for row in files:
+            if not row["loaded"]:
+                log.warning("seed %s not loaded: first bad line %s", row["file_name"], row["first_bad_line"])
+                continue
+            declared = types.get(row["topic"], {})
+            cols = [(convert(field(c), declared[c]) if c in declared else field(c)).alias(c)
+                    for c in row["header"]]
+            recs = checked.where(F.col("file_name") == row["file_name"]).select(*cols)
+            replace_table(spark, RelationName(schema, row["seed_name"]), recs)
+    finally:
+        drop_relation(spark, staged)
     return spark.createDataFrame(files, outcomes.schema).select(
         "file_name", "seed_name", "loaded", "n_rows", "n_columns")
 

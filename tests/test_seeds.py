@@ -78,3 +78,24 @@ def test_rejects_match_brute_force(spark, root_odd):
     got = {(r[0], r[1], r[2]) for r in seeds.seed_reject_lines(spark, root_odd).collect()
            if r[2] != "bad_value"}
     assert got == expected
+
+
+def test_seed_tables_are_written_and_replaced(spark, root_mid):
+    from tablewright.operators.relations import RelationName, create_schema, relation_type
+    from tablewright.operators.seeds import write_seed_tables
+    from tablewright.session import unique_name
+    schema = unique_name("tw_seed_tables")
+    create_schema(spark, schema)
+    lines = Tables(spark, root_mid).upload_lines
+    for _ in range(2):
+        outcomes = write_seed_tables(spark, lines, seeds.SEED_TYPES, schema).collect()
+        for r in outcomes:
+            rel = RelationName(schema, r["seed_name"])
+            assert (relation_type(spark, rel) is not None) == r["loaded"]
+            if r["loaded"]:
+                table = spark.table(rel.quoted)
+                assert table.count() == r["n_rows"] and len(table.columns) == r["n_columns"]
+                if r["seed_name"].startswith("fx_rates"):
+                    assert dict(table.dtypes)["rate_date"] == "date"
+                    assert dict(table.dtypes)["rate_to_eur"] == "decimal(12,6)"
+    assert relation_type(spark, RelationName(schema, "tmp__seed_lines")) is None
