@@ -25,9 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.timestamps import ntz_lit
 from ..functions.versions import first_per_key
-from ..operators.incremental import merge_run
+from ..operators.incremental import merge_partitions_run, merge_run
 from ..operators.materialize import create_table_as, replace_table
-from ..operators.relations import RelationName, relation_type, table_properties
+from ..operators.relations import RelationName, relation_type, set_properties, table_properties
 
 EPOCH_PROPERTY = "stream.last_epoch"
 WATERMARK_PROPERTY = "stream.watermark"
@@ -49,18 +49,28 @@ def _start(stream: DataFrame, each, checkpoint: str, available_now: bool) -> Str
 # ----------------------------------------------------------------- upsert
 
 def upsert_stream(spark: SparkSession, stream: DataFrame, target: RelationName, checkpoint: str, *,
-                  key: str, order: Sequence[Column], available_now: bool = True) -> StreamingQuery:
+                  key: str, order: Sequence[Column], partition_col: str | None = None,
+                  available_now: bool = True) -> StreamingQuery:
     """Keep a latest-version table by ``key`` up to date from a stream of loads.
 
     Each trigger upserts its rows (first row per key under ``order``) and
-    publishes the epoch with the new contents; a replayed epoch is skipped.
+    records its epoch; a replayed epoch is skipped. Without ``partition_col``
+    the new contents and the epoch are published in one swap. With it the
+    target is partitioned by that column and a trigger rewrites only the
+    partitions it touches; that upsert is idempotent, so the epoch is recorded
+    after the data and a trigger replayed in between applies to the same
+    result.
     """
     def each(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
         if epoch <= applied_epoch(session, target):
             return
-        merge_run(session, target, batch, key=key, order=order,
-                  properties={EPOCH_PROPERTY: str(epoch)})
+        if partition_col is None:
+            merge_run(session, target, batch, key=key, order=order,
+                      properties={EPOCH_PROPERTY: str(epoch)})
+            return
+        merge_partitions_run(session, target, batch, key=key, order=order, partition_col=partition_col)
+        set_properties(session, target, {EPOCH_PROPERTY: str(epoch)})
 
     return _start(stream, each, checkpoint, available_now)
 
