@@ -77,3 +77,11 @@ def tracked_differ(left: str, right: str) -> Column:
     for c in TRACKED_COLUMNS:
         cond = cond | ~F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
     return cond
+
+
+# The earliest-version rule as (column, descending, nulls_first), most
+# significant first, for row-wise choice inside stateful stream operators.
+EARLIEST_POSTING_SPEC = [("loaded_at", False, True), ("amount", True, False), ("memo", True, False),
+                         ("account_id", False, True), ("branch_code", False, True),
+                         ("entry_type", False, True), ("currency", False, True),
+                         ("booked_at", False, True), ("batch_id", False, True)]

@@ -169,3 +169,57 @@ def _emit_closed(spark: SparkSession, target: RelationName, closed: RelationName
         return
     done = spark.table(closed.quoted).select(F.col("window_start").alias("_done"))
     final.join(done, F.col("window_start") == F.col("_done"), "left_anti").write.insertInto(closed.dotted)
+
+
+# ------------------------------------------------------ dedup with state
+
+def _pick_first(rows: list[tuple], fields: list[str], order: Sequence[tuple[str, bool, bool]]) -> tuple:
+    """The first row under ``order``: (column, descending, nulls_first) per key, most significant first.
+
+    Python's sort is stable, so sorting by the least significant key first
+    and the most significant key last gives the combined order. Text compares
+    by code point, as in Spark.
+    """
+    pos = {f: i for i, f in enumerate(fields)}
+    for col, descending, nulls_first in reversed(order):
+        i = pos[col]
+        present = [r for r in rows if r[i] is not None]
+        missing = [r for r in rows if r[i] is None]
+        present.sort(key=lambda r, i=i: r[i], reverse=descending)
+        rows = missing + present if nulls_first else present + missing
+    return rows[0]
+
+
+def first_seen_stream(spark: SparkSession, stream: DataFrame, output_path: str, checkpoint: str, *,
+                      key: str, order: Sequence[tuple[str, bool, bool]],
+                      available_now: bool = True) -> StreamingQuery:
+    """Pass each key on once, keeping the seen keys in Spark's state store.
+
+    Rows are grouped by key per trigger; a key seen in an earlier trigger
+    passes nothing, a new key passes its first row under ``order`` and is
+    marked seen. The state is checkpointed with the stream's progress and
+    the Parquet file sink commits each trigger's files exactly once, so a
+    restart neither repeats nor loses rows. Only the key and a flag are kept
+    as state, so state grows with the number of keys, never with row width.
+    """
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    fields = stream.schema.fieldNames()
+
+    def pick(key_value, frames, state):
+        if state.exists:
+            return
+        rows = []
+        for frame in frames:
+            rows.extend(frame.astype(object).where(frame.notna(), None).itertuples(index=False, name=None))
+        state.update((True,))
+        yield pd.DataFrame([_pick_first(rows, fields, order)], columns=fields)
+
+    passed = stream.groupBy(key).applyInPandasWithState(
+        pick, outputStructType=stream.schema, stateStructType="seen boolean",
+        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    writer = (passed.writeStream.format("parquet").option("path", output_path)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
