@@ -198,12 +198,13 @@ def swap_resume(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ view_refresh
 
 def view_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Replace a table named v by a view of FEE postings, then redefine it as INTEREST postings."""
+    """Replace the table v (per-account counts) by a view of FEE postings, then redefine it
+    as the INTEREST postings."""
     sources = ledger_sources(spark, root)
     src = sources.sql_name("raw", "postings")
     schema = build_schema(spark)
     v = RelationName(schema, "v")
-    mat.create_table_as(spark, v, sources.read("raw", "postings").limit(0))
+    mat.create_table_as(spark, v, account_counts(sources.read("raw", "postings")))
     mat.refresh_view(spark, v, f"SELECT * FROM {src} WHERE entry_type = 'FEE'")
     mat.refresh_view(spark, v, f"SELECT * FROM {src} WHERE entry_type = 'INTEREST'")
     return spark.table(v.quoted)
@@ -342,13 +343,18 @@ POSTINGS_LATEST_DOCS = {
 
 
 def view_model_build(spark: SparkSession, root: str) -> DataFrame:
-    """Create or replace the view postings_latest, replacing a table of that name."""
+    """Create or replace the view postings_latest over raw.postings.
+
+    The name first holds a table of the same rows, as an earlier build
+    stored them; the table is dropped and the view takes its place, so later
+    postings show without a rebuild.
+    """
     from ..operators.docs import document_relation
     sources = ledger_sources(spark, root)
     schema = unique_name("tw_models")
     create_schema(spark, schema)
     view = RelationName(schema, "postings_latest")
-    mat.create_table_as(spark, view, latest_postings(sources.read("raw", "postings").limit(0)))
+    mat.create_table_as(spark, view, latest_postings(sources.read("raw", "postings")))
     body = POSTINGS_LATEST_VIEW.format(cols=", ".join(POSTING_COLUMNS),
                                        postings=sources.sql_name("raw", "postings"))
     mat.refresh_view(spark, view, body)
