@@ -192,6 +192,7 @@ def _pick_first(rows: list[tuple], fields: list[str], order: Sequence[tuple[str,
 
 def first_seen_stream(spark: SparkSession, stream: DataFrame, output_path: str, checkpoint: str, *,
                       key: str, order: Sequence[tuple[str, bool, bool]],
+                      state_partitions: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """Pass each key on once, keeping the seen keys in Spark's state store.
 
@@ -201,6 +202,8 @@ def first_seen_stream(spark: SparkSession, stream: DataFrame, output_path: str,
     the Parquet file sink commits each trigger's files exactly once, so a
     restart neither repeats nor loses rows. Only the key and a flag are kept
     as state, so state grows with the number of keys, never with row width.
+    ``state_partitions`` sets how many partitions hold the state; it is fixed
+    when the query first starts and kept in its checkpoint.
     """
     import pandas as pd
     from pyspark.sql.streaming.state import GroupStateTimeout
@@ -222,4 +225,11 @@ def first_seen_stream(spark: SparkSession, stream: DataFrame, output_path: str,
     writer = (passed.writeStream.format("parquet").option("path", output_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
