@@ -23,7 +23,7 @@ def test_seed_matches_sql(spark, request, which, job, sql):
 
 
 def split_line(text):
-    """Reference tokenizer: returns (fields, reason) for one cleaned line."""
+    """Brute-force tokenizer: returns (fields, reason) for one cleaned line."""
     fields, i, n = [], 0, len(text)
     while True:
         if i < n and text[i] == '"':
