@@ -64,18 +64,22 @@ def topic_load(spark: SparkSession, root: str, topic: str) -> DataFrame:
 
 
 def seed_fx_rates_load(spark: SparkSession, root: str) -> DataFrame:
+    """All cleanly loading fx_rates files as one rate table (rate_date date, rate_to_eur decimal(12,6))."""
     return topic_load(spark, root, "fx_rates")
 
 
 def seed_cost_centres_load(spark: SparkSession, root: str) -> DataFrame:
+    """All cleanly loading cost_centres files as one table (budget decimal(14,2))."""
     return topic_load(spark, root, "cost_centres")
 
 
 def seed_posting_codes_load(spark: SparkSession, root: str) -> DataFrame:
+    """All cleanly loading posting_codes files as one table of text columns."""
     return topic_load(spark, root, "posting_codes")
 
 
 def seed_holidays_load(spark: SparkSession, root: str) -> DataFrame:
+    """All cleanly loading holidays files as one calendar table (day date)."""
     return topic_load(spark, root, "holidays")
 
 
