@@ -59,16 +59,22 @@ def tracked_order() -> list[Column]:
         F.col("updated_at").asc_nulls_first(), F.col("extracted_at").asc_nulls_first()]
 
 
-def check_rows(extracts: DataFrame) -> DataFrame:
-    """One row per (account_id, extract_id), chosen by the tracked columns."""
-    return first_per_key(extracts, ["account_id", "extract_id"], tracked_order())
+RUN_KEYS = ["account_id", "extract_id"]
 
 
-def timestamp_rows(extracts: DataFrame) -> DataFrame:
+def check_rows(extracts: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
+    """One row per (account_id, extract_id), chosen by the tracked columns.
+
+    Rows of a single run may be keyed by account_id alone, so the window
+    shares its partitioning with a later join on account_id.
+    """
+    return first_per_key(extracts, keys, tracked_order())
+
+
+def timestamp_rows(extracts: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
     """One row per (account_id, extract_id) by greatest updated_at; NULL stamps ignored."""
     order = [F.col("updated_at").desc()] + tracked_order()
-    return first_per_key(extracts.where(F.col("updated_at").isNotNull()),
-                         ["account_id", "extract_id"], order)
+    return first_per_key(extracts.where(F.col("updated_at").isNotNull()), keys, order)
 
 
 def tracked_differ(left: str, right: str) -> Column:

@@ -39,7 +39,8 @@ def extract_runs(extracts: DataFrame) -> list[tuple[int, object]]:
 def apply_timestamp_runs(spark: SparkSession, extracts: DataFrame, target: RelationName) -> RelationName:
     """Apply every extract run, in order, to a timestamp-strategy history."""
     for run_id, _ in extract_runs(extracts):
-        rows = timestamp_rows(extracts.where(F.col("extract_id") == run_id)).select(*ACCOUNT_COLUMNS)
+        run = extracts.where(F.col("extract_id") == run_id)
+        rows = timestamp_rows(run, keys=["account_id"]).select(*ACCOUNT_COLUMNS)
         snapshot_timestamp(spark, target, rows, key="account_id", run=int(run_id))
     return target
 
@@ -48,7 +49,8 @@ def apply_check_runs(spark: SparkSession, extracts: DataFrame, target: RelationN
                      hard_deletes: bool = False) -> RelationName:
     """Apply every extract run, in order, to a check-strategy history."""
     for run_id, as_of in extract_runs(extracts):
-        rows = check_rows(extracts.where(F.col("extract_id") == run_id)).select(*ACCOUNT_COLUMNS)
+        run = extracts.where(F.col("extract_id") == run_id)
+        rows = check_rows(run, keys=["account_id"]).select(*ACCOUNT_COLUMNS)
         snapshot_check(spark, target, rows, key="account_id", check_cols=TRACKED_COLUMNS,
                        as_of=as_of, hard_deletes=hard_deletes, run=int(run_id))
     return target

@@ -25,7 +25,8 @@ def snapshot_stream(spark: SparkSession, stream: DataFrame, target: RelationName
         session = batch.sparkSession
         runs = [r[0] for r in batch.select("extract_id").distinct().orderBy("extract_id").collect()]
         for run in runs:
-            rows = timestamp_rows(batch.where(F.col("extract_id") == run)).select(*ACCOUNT_COLUMNS)
+            rows = timestamp_rows(batch.where(F.col("extract_id") == run), keys=["account_id"]).select(
+                *ACCOUNT_COLUMNS)
             snapshot_timestamp(session, target, rows, key="account_id", run=int(run))
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
