@@ -32,6 +32,16 @@ _PREV_SQL = ", ".join(
     f"lag({c}) OVER (PARTITION BY account_id ORDER BY extract_id) AS prev_{c}" for c in TRACKED_COLUMNS)
 
 
+def by_account(extracts: DataFrame) -> DataFrame:
+    """Hash-partition extract rows by account once.
+
+    The per-run row pick (by account and extract) and the run-to-run windows
+    (by account) both accept that partitioning, so the whole analysis needs
+    one shuffle.
+    """
+    return extracts.repartition("account_id")
+
+
 def with_previous(rows: DataFrame) -> DataFrame:
     """Add each account's previous run and that run's tracked values (``prev_*``)."""
     w = Window.partitionBy("account_id").orderBy("extract_id")
@@ -63,7 +73,7 @@ WITH c AS (SELECT *, lag(extract_id) OVER (PARTITION BY account_id ORDER BY extr
 
 def account_change_log_frame(extracts: DataFrame) -> DataFrame:
     """One row per tracked column that changed between an account's consecutive runs."""
-    rows = with_previous(check_rows(extracts)).where(F.col("prev_extract_id").isNotNull())
+    rows = with_previous(check_rows(by_account(extracts))).where(F.col("prev_extract_id").isNotNull())
     changes = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"prev_{c}").alias("old_value"),
                  F.col(c).alias("new_value"),
@@ -93,7 +103,7 @@ WHERE prev_id IS NOT NULL AND ({_DIFF_SQL})
 
 def snapshot_stale_stamps_frame(extracts: DataFrame) -> DataFrame:
     """Account changes whose updated_at did not advance (or is NULL on either side)."""
-    rows = with_previous(check_rows(extracts)).where(F.col("prev_extract_id").isNotNull())
+    rows = with_previous(check_rows(by_account(extracts))).where(F.col("prev_extract_id").isNotNull())
     advanced = F.coalesce(F.col("updated_at") > F.col("prev_updated_at"), F.lit(False))
     return (rows.where(_changed() & ~advanced)
             .select("account_id", "extract_id", "prev_updated_at", "updated_at"))
@@ -132,7 +142,7 @@ FROM per_run r LEFT JOIN vanished v ON v.extract_id = r.extract_id
 
 def extract_run_summary_frame(extracts: DataFrame) -> DataFrame:
     """Per extract: accounts new, back, changed, unchanged and vanished against the run before."""
-    rows = check_rows(extracts)
+    rows = check_rows(by_account(extracts))
     wr = Window.orderBy("extract_id")
     runs = (rows.select("extract_id").distinct()
             .select(F.col("extract_id").alias("_run"),
