@@ -72,7 +72,7 @@ def connected_components(links: DataFrame) -> DataFrame:
                  .select(F.col("root").alias("a"), F.col("component").alias("b")).distinct())
     found = steps.pop()
     while steps:
-        above = found.withColumnsRenamed({"node": "component", "component": "final"})
+        above = found.select(F.col("node").alias("component"), F.col("component").alias("final"))
         found = (steps.pop().join(above, "component", "left")
                  .select("node", F.coalesce("final", "component").alias("component")))
     return found
