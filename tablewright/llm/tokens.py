@@ -40,23 +40,36 @@ class Encoder:
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.full = Tokenizer.from_str(content)
-        split = json.dumps(json.loads(content)["pre_tokenizer"])
-        self.by_word = json.dumps(WORD_SPLIT)[1:-1] in split
-        # Encodes one word that is lower-cased and split off already.
+        rules = json.loads(content)
+        suffix = rules["model"].get("end_of_word_suffix")
+        split = json.dumps(rules["pre_tokenizer"])
+        self.by_word = bool(suffix) and json.dumps(WORD_SPLIT)[1:-1] in split
+        # Encodes words that are lower-cased and split already, with spaces between them.
         self.words = Tokenizer(self.full.model)
-        self.words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.words.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(),
+            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.ends_word = np.zeros(self.full.get_vocab_size(), bool)
+        if self.by_word:
+            self.ends_word[[i for t, i in rules["model"]["vocab"].items() if t.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
 
     def _learn(self, parts: list[str]) -> None:
-        new = [part for part in set(parts) if part not in self.known]
+        new = set(parts).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-            new = list(set(parts))
+            new = set(parts)
         # A leading space marks text for the full tokenizer; no word has one.
-        for encoder, some in ((self.full, [p for p in new if p[0] == " "]),
-                              (self.words, [p for p in new if p[0] != " "])):
-            for part, found in zip(some, encoder.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[part] = np.array(found.ids, "<u4").tobytes()
+        whole = [part for part in new if part[0] == " "]
+        for part, found in zip(whole, self.full.encode_batch_fast(whole, add_special_tokens=False)):
+            self.known[part] = np.array(found.ids, "<u4").tobytes()
+        split = list(new.difference(whole))
+        found, = self.words.encode_batch_fast([" ".join(split)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        data, start = ids.tobytes(), 0
+        for part, stop in zip(split, (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()):
+            self.known[part] = data[start:stop]
+            start = stop
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers; none for None."""
