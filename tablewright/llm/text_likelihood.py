@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.arrow_groups import gathered
 from tablewright.llm.components import cut
 from tablewright.llm.text_bytes import _lower, mixed, text_slices, words
 from tablewright.llm.tokens import tokenizer_json
@@ -31,7 +32,7 @@ DISCOUNT = 0.6
 #: there can't be more of them than this number.
 FREQUENT = 50_000
 #: Words whose lattices are worked on at a time.
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 200_000
 END = 0x20  # ends a word in a lattice; no word holds it
 
 
@@ -98,9 +99,8 @@ def by_length(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     sizes = np.array([len(x) for x in texts])
     for size in np.unique(sizes).tolist():
         rows = np.flatnonzero(sizes == size)
-        for part in np.split(rows, range(WORDS_AT_ONCE, len(rows), WORDS_AT_ONCE)):
-            data = b"".join(texts[i] + bytes([END]) for i in part)
-            yield part, np.frombuffer(data, np.uint8).reshape(len(part), -1)
+        data = b"".join(texts[i] + bytes([END]) for i in rows)
+        yield rows, np.frombuffer(data, np.uint8).reshape(len(rows), -1)
 
 
 def forward(arcs: list, scores: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
@@ -140,7 +140,7 @@ def fit_pieces(known: DataFrame, tokenizer: str) -> np.ndarray:
 
         def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             uses = np.zeros(n)
-            for batch in batches:
+            for batch in gathered(batches, WORDS_AT_ONCE):
                 uses += piece_uses(batch["word"].to_pylist(), lattice(tokenizer), shared.value)
             used = np.flatnonzero(uses)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used])], ["piece", "uses"])
@@ -211,7 +211,7 @@ def text_likelihood(docs: DataFrame, learn: Column, tokenizer: str, id_col: str
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grid = lattice(tokenizer)
-        for batch in batches:
+        for batch in gathered(batches, WORDS_AT_ONCE):
             spelled = np.empty(batch.num_rows)
             for rows, text in by_length(batch["word"].to_pylist()):
                 spelled[rows] = forward(grid.arcs(text), shared.value, text.shape)[:, -1]
