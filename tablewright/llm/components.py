@@ -54,25 +54,36 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` (the smallest node reachable) for each linked node.
 
     ``links`` has the long columns ``a`` and ``b``. Each partition reduces its
-    links to a forest. A node then takes its smallest root, and what the
-    partitions disagree on remains as links between roots: a smaller graph,
-    solved in the same way until no links are left. An empty table gives an
+    links to a forest. If the forests agree on every node's root, they are the
+    answer. Otherwise each node joins the neighbour (or itself) that comes first
+    in a random order, new in each round, which leaves a fraction of the nodes;
+    the links between those are solved in the same way. An empty table gives an
     empty table.
     """
-    steps = []
+    steps: list[DataFrame] = []
     links = links.select("a", "b").where("a <> b")
     while True:
         roots = cut(links.repartition("a").mapInArrow(_forest_of_partition, "node long, root long"))
-        chosen = cut(roots.groupBy("node").agg(F.min("root").alias("component"),
-                                               F.max("root").alias("other")))
-        steps.append(chosen.select("node", "component"))
-        if chosen.where("component <> other").isEmpty():
+        found = cut(roots.groupBy("node").agg(F.min("root").alias("component"),
+                                              F.max("root").alias("other")))
+        if found.where("component <> other").isEmpty():
             break
-        links = (roots.join(chosen, "node").where("root <> component")
-                 .select(F.col("root").alias("a"), F.col("component").alias("b")).distinct())
-    found = steps.pop()
+        edges = roots.where("node <> root")
+        near = roots.unionByName(edges.selectExpr("root as node", "node as root")) \
+            .unionByName(edges.selectExpr("node", "node as root"))
+        joins = cut(near.groupBy("node").agg(
+            F.min_by("root", F.xxhash64("root", F.lit(len(steps)))).alias("component")))
+        steps.append(joins)
+        links = (edges.join(joins.selectExpr("node", "component as a"), "node")
+                 .join(joins.selectExpr("node as root", "component as b"), "root")
+                 .select("a", "b").where("a <> b").distinct())
+    found = found.select("node", "component")
+    if not steps:
+        return found
     while steps:
-        above = found.select(F.col("node").alias("component"), F.col("component").alias("final"))
+        above = found.selectExpr("node as component", "component as final")
         found = (steps.pop().join(above, "component", "left")
                  .select("node", F.coalesce("final", "component").alias("component")))
-    return found
+    found = cut(found)
+    smallest = found.groupBy("component").agg(F.min("node").alias("smallest"))
+    return found.join(smallest, "component").select("node", F.col("smallest").alias("component"))
