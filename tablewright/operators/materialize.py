@@ -91,7 +91,7 @@ def create_table_as(spark: SparkSession, name: str | RelationName, query: Query,
     parts = list(partition_by or [])
     if parts:
         writer = writer.partitionBy(*parts)
-    writer.saveAsTable(rel.dotted)
+    writer.saveAsTable(rel.quoted)
     props = dict(properties or {})
     props[LAST_ALTERED] = _now_text()
     set_properties(spark, rel, props)
@@ -116,12 +116,25 @@ def create_view_as(spark: SparkSession, name: str | RelationName, sql: str, *,
 
 def refresh_view(spark: SparkSession, name: str | RelationName, sql: str, *,
                  sql_header: Iterable[str] | str | None = None) -> RelationName:
-    """Create or replace a view, dropping a table that holds the name."""
+    """Create or replace a view in place of whatever holds the name.
+
+    A table with the name is dropped once the view exists; if the view can't be
+    created, the table stays.
+    """
     rel = _as_name(spark, name)
     run_header(spark, sql_header)
-    if relation_type(spark, rel) == "table":
-        drop_relation(spark, rel)
-    create_view_from_text(spark, rel, sql, replace=True)
+    recover(spark, rel)
+    if relation_type(spark, rel) != "table":
+        create_view_from_text(spark, rel, sql, replace=True)
+        return rel
+    bak = backup_name(rel)
+    rename_relation(spark, rel, bak)
+    try:
+        create_view_from_text(spark, rel, sql, replace=True)
+    except Exception:
+        rename_relation(spark, bak, rel)
+        raise
+    drop_relation(spark, bak)
     return rel
 
 
@@ -140,7 +153,7 @@ def append(spark: SparkSession, target: str | RelationName, source: str | Relati
     n_target = len(spark.table(dst.quoted).columns)
     if len(src.columns) != n_target:
         raise RelationError(f"{dst} has {n_target} columns, the source {len(src.columns)}")
-    src.write.insertInto(dst.dotted)
+    src.write.insertInto(dst.quoted)
     set_properties(spark, dst, {LAST_ALTERED: _now_text()})
 
 
@@ -166,8 +179,15 @@ def stage(spark: SparkSession, target: str | RelationName, query: Query, suffix:
 
 
 def recover(spark: SparkSession, target: str | RelationName) -> None:
-    """Finish or undo a swap that stopped between its renames."""
+    """Finish or undo a swap that stopped, and drop what it staged.
+
+    Writers call this before they look whether the target exists: between the
+    renames of a swap, the backup alone holds the rows.
+    """
     rel = _as_name(spark, target)
+    for suffix in ("swap", "retype"):
+        if relation_type(spark, staging_name(rel, suffix)) is not None:
+            drop_relation(spark, staging_name(rel, suffix))
     bak = backup_name(rel)
     if relation_type(spark, bak) is None:
         return

@@ -94,5 +94,5 @@ def run_project(spark: SparkSession, models: list[Model], sources: dict[str, str
         except Exception as exc:
             status[name] = "error"
             report.append((name, m.materialized, rel.dotted, "error",
-                           round(time.time() - started, 3), str(exc).splitlines()[0][:500]))
+                           round(time.time() - started, 3), str(exc)))
     return spark.createDataFrame(report, REPORT_SCHEMA)

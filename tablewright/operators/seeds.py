@@ -63,7 +63,8 @@ def converts(value: Column, type_name: str) -> Column:
 
 def field(name: str) -> Column:
     """The record's value for header column ``name`` (NULL when the header lacks it)."""
-    return F.try_element_at(F.col("fields"), F.array_position(F.col("header"), name).cast("int"))
+    place = F.array_position(F.col("header"), name).cast("int")
+    return F.try_element_at(F.col("fields"), F.nullif(place, F.lit(0)))
 
 
 def _bad_value(types: TypeSpec) -> Column:

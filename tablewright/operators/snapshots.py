@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.timestamps import ntz_lit
-from .materialize import create_table_as, replace_table
+from .materialize import create_table_as, recover, replace_table
 from .relations import RelationName, relation_type, table_properties
 
 LAST_RUN_PROPERTY = "snapshot.last_run"
@@ -95,6 +95,7 @@ def next_history(history: DataFrame, rows: DataFrame, key: str, opens: Column,
 
 def _apply(spark: SparkSession, target: RelationName, rows: DataFrame, key: str,
            run: str | int | dt.datetime | None, build) -> RelationName:
+    recover(spark, target)
     run_key = _run_key(run) if run is not None else None
     prev = last_run(spark, target)
     if run_key is not None and prev is not None and run_key <= prev:

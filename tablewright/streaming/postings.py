@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.timestamps import ntz_lit
 from ..functions.versions import first_per_key
 from ..operators.incremental import merge_partitions_run, merge_run
-from ..operators.materialize import create_table_as, replace_table
+from ..operators.materialize import create_table_as, recover, replace_table
 from ..operators.relations import RelationName, relation_type, set_properties, table_properties
 
 EPOCH_PROPERTY = "stream.last_epoch"
@@ -34,7 +34,8 @@ WATERMARK_PROPERTY = "stream.watermark"
 
 
 def applied_epoch(spark: SparkSession, target: RelationName) -> int:
-    """The last epoch published into the target (-1 when none)."""
+    """The last epoch published into the target (-1 when none), after an unfinished swap is settled."""
+    recover(spark, target)
     if relation_type(spark, target) != "table":
         return -1
     return int(table_properties(spark, target).get(EPOCH_PROPERTY, "-1"))
@@ -87,13 +88,14 @@ def dedup_stream(spark: SparkSession, stream: DataFrame, target: RelationName, c
     """
     def each(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
+        recover(session, target)
         first = first_per_key(batch, [key], order)
         if relation_type(session, target) is None:
             create_table_as(session, target, first)
             return
         seen = session.table(target.quoted).select(F.col(key).alias("_seen"))
         fresh = first.join(seen, F.col(key).eqNullSafe(F.col("_seen")), "left_anti")
-        fresh.select(*session.table(target.quoted).columns).write.insertInto(target.dotted)
+        fresh.select(*session.table(target.quoted).columns).write.insertInto(target.quoted)
 
     return _start(stream, each, checkpoint, available_now)
 
@@ -121,6 +123,7 @@ def hourly_stream(spark: SparkSession, stream: DataFrame, target: RelationName,
     """
     def each(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
+        recover(session, target)
         props = table_properties(session, target) if relation_type(session, target) == "table" else {}
         if epoch <= int(props.get(EPOCH_PROPERTY, "-1")):
             return
@@ -168,7 +171,7 @@ def _emit_closed(spark: SparkSession, target: RelationName, closed: RelationName
         create_table_as(spark, closed, final)
         return
     done = spark.table(closed.quoted).select(F.col("window_start").alias("_done"))
-    final.join(done, F.col("window_start") == F.col("_done"), "left_anti").write.insertInto(closed.dotted)
+    final.join(done, F.col("window_start") == F.col("_done"), "left_anti").write.insertInto(closed.quoted)
 
 
 # ------------------------------------------------------ dedup with state
@@ -209,6 +212,9 @@ def first_seen_stream(spark: SparkSession, stream: DataFrame, output_path: str,
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     fields = stream.schema.fieldNames()
+    # pandas would turn whole numbers into floating point where a column has a NULL.
+    whole = [f.name for f in stream.schema if f.dataType.typeName() == "long"]
+    exact = stream.withColumns({c: F.col(c).cast("decimal(20,0)") for c in whole})
 
     def pick(key_value, frames, state):
         if state.exists:
@@ -219,9 +225,10 @@ def first_seen_stream(spark: SparkSession, stream: DataFrame, output_path: str,
         state.update((True,))
         yield pd.DataFrame([_pick_first(rows, fields, order)], columns=fields)
 
-    passed = stream.groupBy(key).applyInPandasWithState(
-        pick, outputStructType=stream.schema, stateStructType="seen boolean",
+    passed = exact.groupBy(key).applyInPandasWithState(
+        pick, outputStructType=exact.schema, stateStructType="seen boolean",
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    passed = passed.withColumns({c: F.col(c).cast("long") for c in whole})
     writer = (passed.writeStream.format("parquet").option("path", output_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
