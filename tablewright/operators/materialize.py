@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import ntz_lit
+from ..session import unique_name
 from .relations import (
     RelationError,
     RelationExists,
@@ -185,9 +186,10 @@ def recover(spark: SparkSession, target: str | RelationName) -> None:
     renames of a swap, the backup alone holds the rows.
     """
     rel = _as_name(spark, target)
-    for suffix in ("swap", "retype"):
-        if relation_type(spark, staging_name(rel, suffix)) is not None:
-            drop_relation(spark, staging_name(rel, suffix))
+    staged = [staging_name(rel, suffix).identifier.lower() for suffix in ("swap", "retype")]
+    for row in spark.sql(f"SHOW TABLES IN {_q(rel.schema)} LIKE 'tmp__*'").collect():
+        if row.tableName.lower().startswith(tuple(staged)):
+            drop_relation(spark, rel.sibling(row.tableName))
     bak = backup_name(rel)
     if relation_type(spark, bak) is None:
         return
@@ -264,8 +266,8 @@ def replace_table(spark: SparkSession, target: str | RelationName, query: Query,
         docs = relation_docs(spark, rel) if keep_docs else None
         if parts is None:
             parts = partition_columns(spark, rel)
-    staged = staging_name(rel, suffix)
-    drop_relation(spark, staged)
+    # A new name for each run: tasks of a failed one may still write to its folder.
+    staged = staging_name(rel, unique_name(suffix))
     try:
         create_table_as(spark, staged, query, partition_by=parts or None)
         if docs:
