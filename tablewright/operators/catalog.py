@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,6 +64,16 @@ STATS = [
     ("last_altered_timestamp", "Last Altered Timestamp", "Last time table was modified"),
 ]
 
+
+def statistics() -> list[Column]:
+    """Label, description, value and presence of each statistic, for rows that hold them by key."""
+    return [part for key, label, description in STATS for part in (
+        F.lit(label).alias(f"stats:{key}:label"),
+        F.lit(description).alias(f"stats:{key}:description"),
+        F.col(key).alias(f"stats:{key}:value"),
+        F.col(key).isNotNull().cast("int").alias(f"stats:{key}:include"))]
+
+
 TABLES_SCHEMA = T.StructType([
     T.StructField("table_database", T.StringType()), T.StructField("table_schema", T.StringType()),
     T.StructField("table_name", T.StringType()), T.StructField("table_type", T.StringType()),
@@ -111,13 +121,8 @@ def catalog_report(spark: SparkSession, schemas: list[str]) -> DataFrame:
                 columns.append((schema, name, f.name.lower(), i, column_type(f), f.metadata.get("comment")))
     t = spark.createDataFrame(tables, TABLES_SCHEMA)
     c = spark.createDataFrame(columns, COLS_SCHEMA)
-    stats = []
-    for key, label, desc in STATS:
-        stats += [F.lit(label).alias(f"stats:{key}:label"), F.lit(desc).alias(f"stats:{key}:description"),
-                  F.col(key).alias(f"stats:{key}:value"),
-                  F.when(F.col(key).isNull(), 0).otherwise(1).alias(f"stats:{key}:include")]
     return (t.join(c, (F.col("table_schema") == F.col("c_schema")) & (F.col("table_name") == F.col("c_table")))
             .select("table_database", "table_schema", "table_name", "table_type", "table_comment",
-                    "table_owner", *stats, "column_name", "column_index", "column_type", "column_comment",
+                    "table_owner", *statistics(), "column_name", "column_index", "column_type", "column_comment",
                     F.lit(None).cast("string").alias("system_column_name"))
             .orderBy("table_schema", "table_name", "column_index"))

@@ -9,16 +9,26 @@ Each extract run is applied in rising extract_id order to a history table:
   opens when a tracked column changes, at the run's time (its greatest
   extracted_at); optionally accounts missing from a run are closed.
 
+Jobs that only read the history compute it from all runs at once.
+
 The list of runs is read to the driver to schedule them (one small row per
 run); every run's work is a Spark job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.versions import ACCOUNT_COLUMNS, TRACKED_COLUMNS, check_rows, latest_postings, timestamp_rows
+from ..functions.versions import (
+    ACCOUNT_COLUMNS,
+    TRACKED_COLUMNS,
+    check_rows,
+    first_per_key,
+    latest_postings,
+    timestamp_rows,
+    tracked_order,
+)
 from ..operators.relations import RelationName, create_schema
 from ..operators.snapshots import snapshot_check, snapshot_timestamp
 from ..session import unique_name
@@ -88,16 +98,37 @@ def snapshot_hard_deletes(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(rel.quoted).select(*HISTORY_COLUMNS)
 
 
-def current_accounts(history: DataFrame) -> DataFrame:
-    """The open version of each account."""
-    return (history.where(F.col("valid_to").isNull())
-            .select(*ACCOUNT_COLUMNS, "valid_from"))
+def timestamp_versions(extracts: DataFrame) -> DataFrame:
+    """The history by timestamp of all runs at once, without storing any run.
+
+    A run's row opens a version when its stamp is later than those of all the
+    account's earlier runs, and closes the version before it. Both windows and
+    the choice of rows share one shuffle by account.
+    """
+    runs = Window.partitionBy("account_id").orderBy("extract_id")
+    before = F.max("updated_at").over(runs.rowsBetween(Window.unboundedPreceding, -1))
+    rows = timestamp_rows(extracts.where(F.col("account_id").isNotNull()).repartition("account_id"))
+    opened = (rows.withColumn("_before", before)
+              .where(F.col("_before").isNull() | (F.col("updated_at") > F.col("_before"))))
+    return opened.select(*ACCOUNT_COLUMNS, F.col("updated_at").alias("valid_from"),
+                         F.lead("updated_at").over(runs).alias("valid_to"))
+
+
+def current_accounts(extracts: DataFrame) -> DataFrame:
+    """The version of each account that is open after all runs.
+
+    That is the account's row with the latest stamp, from the first run that
+    brought it.
+    """
+    stamped = extracts.where(F.col("account_id").isNotNull() & F.col("updated_at").isNotNull())
+    order = [F.col("updated_at").desc(), F.col("extract_id").asc(), *tracked_order()]
+    return (first_per_key(stamped, ["account_id"], order)
+            .select(*ACCOUNT_COLUMNS, F.col("updated_at").alias("valid_from")))
 
 
 def account_current(spark: SparkSession, root: str) -> DataFrame:
-    """The current account dimension from the timestamp history."""
-    rel = timestamp_history(spark, root)
-    return current_accounts(spark.table(rel.quoted))
+    """The current account dimension from all extract runs."""
+    return current_accounts(Tables(spark, root).account_extracts)
 
 
 def with_account_version(postings: DataFrame, history: DataFrame) -> DataFrame:
@@ -121,8 +152,8 @@ def with_account_version(postings: DataFrame, history: DataFrame) -> DataFrame:
 
 def postings_with_account_version(spark: SparkSession, root: str) -> DataFrame:
     """Point-in-time join of postings with the timestamp account history."""
-    rel = timestamp_history(spark, root)
-    return with_account_version(Tables(spark, root).postings, spark.table(rel.quoted))
+    t = Tables(spark, root)
+    return with_account_version(t.postings, timestamp_versions(t.account_extracts))
 
 
 # ------------------------------------------------------- set-based statements

@@ -32,6 +32,8 @@ def test_history_invariants_and_rerun(spark, root_odd):
     bad = h.where(F.col("valid_to").isNotNull() & (F.col("valid_to") <= F.col("valid_from")))
     assert bad.count() == 0
     before = normalize(h.collect())
+    at_once = history.timestamp_versions(Tables(spark, root_odd).account_extracts)
+    assert normalize(at_once.select(*h.columns).collect()) == before
     extracts = Tables(spark, root_odd).account_extracts
     # Repeating the last run, and an older one, changes nothing.
     for run_id in (8, 3):

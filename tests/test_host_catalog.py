@@ -10,7 +10,6 @@ CASES = [
     (hc.relation_columns, hc.RELATION_COLUMNS_SQL),
     (hc.schema_list, hc.SCHEMA_LIST_SQL),
     (hc.schema_exists, hc.SCHEMA_EXISTS_SQL),
-    (hc.catalog_generate, hc.CATALOG_GENERATE_SQL),
     (hc.catalog_orphans, hc.CATALOG_ORPHANS_SQL),
 ]
 
@@ -30,3 +29,41 @@ def test_catalog_generate_keys_unique(spark, root_mid):
 def test_nation_revenue_table(spark, root_small):
     n = assert_same(table_create_as(spark, root_small), NATION_REVENUE_SQL, root_small)
     assert n > 0
+
+
+def test_catalog_report_of_a_small_catalog(spark):
+    """A made-up catalog: padded names, an alias, a schema not listed, and entries without twins."""
+    schemata = spark.createDataFrame([("SALES   ",), ("sales",)], "schema_name string")
+    tables = spark.createDataFrame(
+        [("DB ", "SALES ", "ORDERS", "BASE TABLE"), ("DB ", "SALES", "RECENT  ", "VIEW "),
+         ("DB", "SALES", "OTHER_NAME", "ALIAS"), ("DB", "HR", "STAFF", "BASE TABLE"),
+         ("DB", "SALES", "NO_STATISTICS", "BASE TABLE")],
+        "table_catalog string, table_schema string, table_name string, table_type string")
+    systables = spark.createDataFrame(
+        [("SALES", name, "ANN", 2, text, name[:10], kind, None)
+         for name, text, kind in [("ORDERS  ", "All orders", "D"), ("RECENT", None, None),
+                                  ("OTHER_NAME", None, None), ("NO_TWIN", None, "D")]]
+        + [("HR", "STAFF", "ANN", 1, None, "STAFF", "D", None)],
+        "table_schema string, table_name string, table_definer string, column_count long, "
+        "table_text string, system_table_name string, file_type string, last_altered_timestamp timestamp_ntz")
+    names = [("SALES", "ORDERS", "ID "), ("SALES", "ORDERS", "PRICE"), ("SALES", "RECENT", "ID"),
+             ("SALES", "OTHER_NAME", "ID"), ("HR", "STAFF", "ID"), ("SALES", "NO_STATISTICS", "ID")]
+    columns = spark.createDataFrame(
+        [("DB", *name) for name in names] + [("ELSEWHERE", "SALES", "RECENT", "PRICE")],
+        "table_catalog string, table_schema string, table_name string, column_name string")
+    syscolumns = spark.createDataFrame(
+        [(*name, name[2], "INTEGER", 2 if name[2] == "PRICE" else 1)
+         for name in [*names, ("SALES", "RECENT", "PRICE"), ("SALES", "ORDERS", "GONE")]],
+        "table_schema string, table_name string, column_name string, system_column_name string, "
+        "data_type string, ordinal_position int")
+
+    report = hc.catalog_generate_frame(schemata, tables, systables, columns, syscolumns)
+
+    assert [tuple(row) for row in report.select(
+        "table_database", "table_schema", "table_name", "table_type", "table_comment", "table_owner",
+        "stats:file_type:value", "stats:file_type:include", "stats:column_count:value",
+        "stats:last_altered_timestamp:include", "column_name", "column_index", "system_column_name").collect()] == [
+        ("DB", "SALES", "ORDERS", "table", "All orders", "ANN", "D", 1, 2, 0, "id", 1, "ID"),
+        ("DB", "SALES", "ORDERS", "table", "All orders", "ANN", "D", 1, 2, 0, "price", 2, "PRICE"),
+        ("DB", "SALES", "RECENT", "view", None, "ANN", None, 0, 2, 0, "id", 1, "ID"),
+    ]
