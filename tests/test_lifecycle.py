@@ -18,7 +18,7 @@ CASES = [
     (lifecycle.relation_rename, lifecycle.ALL_POSTINGS_SQL),
     (lifecycle.table_create_partitioned, lifecycle.PARTITIONED_POSTINGS_SQL),
     (lifecycle.query_columns, lifecycle.QUERY_COLUMNS_SQL),
-    (documentation.persist_docs_run, documentation.PERSIST_DOCS_SQL),
+    (documentation.documentation_texts, documentation.PERSIST_DOCS_SQL),
 ]
 
 
@@ -63,4 +63,4 @@ def test_docs_reports_match_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_same(documentation.docs_coverage(spark, root), documentation.DOCS_COVERAGE_SQL, root)
     assert_same(documentation.documented_catalog(spark, root), documentation.DOCUMENTED_CATALOG_SQL, root)
-    assert_same(documentation.persist_docs_run(spark, root), documentation.PERSIST_DOCS_SQL, root)
+    assert_same(documentation.documentation_texts(spark, root), documentation.PERSIST_DOCS_SQL, root)
