@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tablewright.session import ensure_checkpoint_dir
 
+#: So many links that are left after a round fit the memory of one task, which settles them.
+FEW_LINKS = 100_000
+
 
 def cut(df: DataFrame) -> DataFrame:
     """Store the rows in the shared checkpoint folder and go on from there.
@@ -50,20 +53,20 @@ def _forest_of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
                                           pa.array(found.values(), pa.int64())], ["node", "root"])
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, few_links: int = FEW_LINKS) -> DataFrame:
     """``node, component`` (the smallest node reachable) for each linked node.
 
     ``links`` has the long columns ``a`` and ``b``. Each partition reduces its
     links to a forest. If the forests agree on every node's root, they are the
     answer. Otherwise each node joins the neighbour (or itself) that comes first
     in a random order, new in each round, which leaves a fraction of the nodes;
-    the links between those are solved in the same way. An empty table gives an
-    empty table.
+    the links between those are solved in the same way, by one task as soon as
+    there are no more than ``few_links``. An empty table gives an empty table.
     """
     steps: list[DataFrame] = []
-    links = links.select("a", "b").where("a <> b")
+    dealt = links.select("a", "b").where("a <> b").repartition("a")
     while True:
-        roots = cut(links.repartition("a").mapInArrow(_forest_of_partition, "node long, root long"))
+        roots = cut(dealt.mapInArrow(_forest_of_partition, "node long, root long"))
         found = cut(roots.groupBy("node").agg(F.min("root").alias("component"),
                                               F.max("root").alias("other")))
         if found.where("component <> other").isEmpty():
@@ -74,9 +77,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         joins = cut(near.groupBy("node").agg(
             F.min_by("root", F.xxhash64("root", F.lit(len(steps)))).alias("component")))
         steps.append(joins)
-        links = (edges.join(joins.selectExpr("node", "component as a"), "node")
-                 .join(joins.selectExpr("node as root", "component as b"), "root")
-                 .select("a", "b").where("a <> b").distinct())
+        left = cut(edges.join(joins.selectExpr("node", "component as a"), "node")
+                   .join(joins.selectExpr("node as root", "component as b"), "root")
+                   .select("a", "b").where("a <> b").distinct())
+        dealt = left.coalesce(1) if left.count() <= few_links else left.repartition("a")
     found = found.select("node", "component")
     if not steps:
         return found

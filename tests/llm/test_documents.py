@@ -64,11 +64,12 @@ def test_near_duplicates_match_all_pairs(spark):
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
-def test_components_of_a_long_chain(spark):
+@pytest.mark.parametrize("few_links", [0, 100])
+def test_components_of_a_long_chain(spark, few_links):
     links = spark.range(60).selectExpr("id as a", "id + 1 as b").repartition(40)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        found = connected_components(links).collect()
+        found = connected_components(links, few_links).collect()
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert {r.node for r in found} == set(range(61)) and {r.component for r in found} == {0}
