@@ -8,6 +8,7 @@ sets confirm each link.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,10 +25,13 @@ from tablewright.sources.tables import read_table
 #: It lies far below the similarity of a link: two linked texts may be met only
 #: through a third that is less like either.
 SKETCH, NEIGHBOURS = 64, 0.5
+#: How far two linked texts' estimates against a third may differ by chance.
+MARGIN = 0.1
 #: Lists of large sets are of RUN neighbouring values among the first RUN_VALUES.
 #: Two texts at a similarity of 0.8 share none about once in 100,000 times.
 RUN, RUN_VALUES = 3, 34
-#: Sets under SMALL have few runs: theirs are lists of one value and about one size.
+#: Sets under SMALL have few runs: theirs are lists of two of their first values
+#: and about one size. Two texts share none about once in 10,000 times.
 SMALL, SMALL_VALUES = 80, 8
 #: Members of a neighbourhood that are compared with each other at a time, and
 #: shingles that are counted at a time.
@@ -58,9 +62,13 @@ def list_codes(values: np.ndarray, threshold: float) -> np.ndarray:
     """The inverted lists that a set enters, as hashes."""
     codes = []
     if len(values) < SMALL:
-        # Similar sets have sizes within the threshold: the smaller enters the larger one's list too.
-        sizes = np.arange(len(values), int(len(values) / threshold + 1e-9) + 1, dtype=np.uint64)
-        codes.append(mixed(values[:SMALL_VALUES, None] + mixed(sizes)[None]).ravel())
+        first = values[:SMALL_VALUES]
+        # Sets that may be linked by a single value also have lists of one.
+        i, j = np.triu_indices(len(first), 0 if threshold * len(values) <= 1 else 1)
+        # Sizes of linked sets are at most one step apart: each set enters the next step's lists too.
+        step = int(math.log(len(values)) / max(-math.log(threshold), 0.01) + 1e-9)
+        steps = mixed(np.array([step, step + 1], np.uint64))
+        codes.append(mixed(mixed(first[i] + steps[:, None]) + first[j]).ravel())
     if len(values) >= int(SMALL * threshold):
         first = values[:RUN_VALUES]
         run = np.zeros(len(first) - RUN + 1, np.uint64)
@@ -80,9 +88,28 @@ def estimate(x: np.ndarray, y: np.ndarray) -> float:
 
 def _estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        near = [estimate(np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8")) >= NEIGHBOURS
-                for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist())]
-        yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+        similar = [estimate(np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8"))
+                   for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist())]
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(similar, pa.float64())],
+                                         ["a", "b", "similar"])
+
+
+def _unsettled(members: DataFrame, estimated: DataFrame, settled: float) -> DataFrame:
+    """``code, node`` of the members that their list's leader doesn't settle.
+
+    Whatever is linked to a member of at least ``settled`` is in the leader's
+    neighbourhood, and so are all members of a list without a distant one. Lists
+    of the same members are returned once.
+    """
+    pair = members.selectExpr("code", "node", "least(node, leader) as a", "greatest(node, leader) as b")
+    open_members = cut(pair.join(estimated.where(F.col("similar") < settled), ["a", "b"])
+                       .select("code", "node", "similar"))
+    mixed_lists = (open_members.groupBy("code")
+                   .agg(F.min("similar").alias("least"), F.count("*").alias("n"),
+                        F.bit_xor(F.xxhash64("node")).alias("all"))
+                   .where((F.col("least") < NEIGHBOURS) & (F.col("n") > 1))
+                   .groupBy("all", "n").agg(F.min("code").alias("code")))
+    return open_members.join(mixed_lists, "code").select("code", "node")
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -124,7 +151,9 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Equal sets are compared once (told apart by a 64-bit hash). Each member of a
     list is estimated against one that leads it; leaders differ from list to
     list. The texts that this joins form a neighbourhood, in which all are
-    compared, by separate tasks for each BLOCK_ROWS of its members.
+    compared, by separate tasks for each BLOCK_ROWS of its members. Where a list
+    mixes unlike texts, those that its leader doesn't settle are compared in the
+    same way.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
@@ -160,11 +189,13 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
     pairs = (members.selectExpr("least(node, leader) as a", "greatest(node, leader) as b")
              .where("a < b").distinct())
     sketch = f"substring(shingles, 1, {8 * SKETCH})"
-    near = (pairs.join(sets.selectExpr("node as a", f"{sketch} as x"), "a")
-            .join(sets.selectExpr("node as b", f"{sketch} as y"), "b")
-            .select("a", "b", "x", "y").mapInArrow(_estimated, "a long, b long"))
-    neighbourhoods = connected_components(near).withColumnRenamed("component", "code")
-    sizes = neighbourhoods.groupBy("code").agg(F.count("*").alias("n"))
+    estimated = cut(pairs.join(sets.selectExpr("node as a", f"{sketch} as x"), "a")
+                    .join(sets.selectExpr("node as b", f"{sketch} as y"), "b")
+                    .select("a", "b", "x", "y").mapInArrow(_estimated, "a long, b long, similar double"))
+    neighbourhoods = connected_components(estimated.where(F.col("similar") >= NEIGHBOURS))
+    unsettled = _unsettled(members, estimated, NEIGHBOURS + 1 - percent / 100 + MARGIN)
+    compared = cut(neighbourhoods.select(F.col("component").alias("code"), "node").unionByName(unsettled))
+    sizes = compared.groupBy("code").agg(F.count("*").alias("n"))
 
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, "block"):
@@ -175,7 +206,7 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 yield pa.RecordBatch.from_arrays([pa.array(node[other]), pa.array(node[first[other]])],
                                                  ["a", "b"])
 
-    links = (in_blocks(neighbourhoods.join(sizes, "code"), BLOCK_ROWS).select("block", "node")
+    links = (in_blocks(compared.join(sizes, "code"), BLOCK_ROWS).select("block", "node")
              .join(sets, "node").repartition("block").sortWithinPartitions("block")
              .mapInArrow(confirmed, "a long, b long"))
     components = cut(connected_components(links))

@@ -64,6 +64,33 @@ def test_near_duplicates_match_all_pairs(spark):
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_near_duplicates_made_of_common_sentences(spark):
+    rng = np.random.default_rng(8)
+    docs, number = [], iter(range(10**6))
+
+    def sentence():
+        return " ".join(f"w{next(number)}" for _ in range(20))
+
+    for pair in range(12):
+        common = [sentence(), sentence()]
+        docs += [(" ".join(common), pair), (" ".join([*common, "more"]), pair)]
+        docs += [(" ".join(rng.permutation([common[i % 2], sentence()])), None) for i in range(300)]
+    rows = [(i, text, pair) for i, (text, pair) in enumerate(docs)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, pair long")
+    found = {r.doc_id: r.component_id for r in text_duplicates.near_duplicate_texts(table).collect()}
+    first = {}
+    assert found == {i: i if pair is None else first.setdefault(pair, i) for i, _, pair in rows}
+
+
+def test_lists_of_unlike_texts_are_compared_in_full(spark, monkeypatch):
+    # One list for all texts: its leader is unlike nearly all of them.
+    monkeypatch.setattr(text_duplicates, "list_codes", lambda values, threshold: np.array([1]))
+    texts = [t for text in base_texts(20) for t in (text, text + " more")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in text_duplicates.near_duplicate_texts(docs).collect()}
+    assert found == {i: i // 2 * 2 for i in range(len(texts))}
+
+
 @pytest.mark.parametrize("few_links", [0, 100])
 def test_components_of_a_long_chain(spark, few_links):
     links = spark.range(60).selectExpr("id as a", "id + 1 as b").repartition(40)
