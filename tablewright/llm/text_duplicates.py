@@ -156,6 +156,8 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
     same way.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    # Tells rows apart by what they hold: ids may be missing or repeat.
+    texts = texts.withColumn("row", F.xxhash64("id", "text"))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,25 +167,25 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 nodes.append(int((values * values[::-1] + values).sum().view(np.int64)) if len(values) else None)
                 lists.append(list_codes(values, percent / 100) if len(values) else [])
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(lists, pa.list_(pa.int64()))], ["id", "n_shingles", "node", "lists"])
+                [batch["id"], batch["row"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                 pa.array(lists, pa.list_(pa.int64()))], ["id", "row", "n_shingles", "node", "lists"])
 
     def with_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [x.tobytes() for x in shingle_sets(batch["text"], shingle_words)]
             yield pa.RecordBatch.from_arrays([batch["node"], pa.array(found, pa.binary())], ["node", "shingles"])
 
-    rows = cut(texts.mapInArrow(described, "id long, n_shingles long, node long, lists array<long>"))
+    rows = cut(texts.mapInArrow(described, "id long, row long, n_shingles long, node long, lists array<long>"))
     sets_of = rows.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("id"), F.any_value("lists").alias("lists"))
-    entries = cut(sets_of.select("node", "id", F.explode("lists").alias("code")))
+        F.min("id").alias("id"), F.min("row").alias("row"), F.any_value("lists").alias("lists"))
+    entries = cut(sets_of.select("node", "row", F.explode("lists").alias("code")))
     lists = cut(entries.groupBy("code").agg(
         F.count("*").alias("n"), F.min_by("node", F.xxhash64("node", "code")).alias("leader"))
         .where("n > 1"))
     members = cut(entries.join(lists, "code"))
-    # Copies of a text may have several ids, and an id several texts: one text of each set will do.
-    wanted = members.select("node", "id").distinct()
-    sets = cut(texts.join(wanted.hint("shuffle_hash"), "id").select("node", "text")
+    # Many texts may have the same set: one of them will do.
+    wanted = members.select("node", "row").distinct()
+    sets = cut(texts.join(wanted.hint("shuffle_hash"), "row").dropDuplicates(["row"]).select("node", "text")
                .mapInArrow(with_node, "node long, shingles binary"))
 
     pairs = (members.selectExpr("least(node, leader) as a", "greatest(node, leader) as b")

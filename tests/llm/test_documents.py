@@ -82,6 +82,15 @@ def test_near_duplicates_made_of_common_sentences(spark):
     assert found == {i: i if pair is None else first.setdefault(pair, i) for i, _, pair in rows}
 
 
+def test_near_duplicates_with_missing_and_repeated_ids(spark):
+    a, b, c = base_texts(3)
+    rows = [(None, a), (None, a), (7, a + " more"), (5, b), (5, c), (3, b + " more"), (4, c + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = text_duplicates.near_duplicate_texts(docs).collect()
+    assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in found) == [
+        (0, 7, False), (0, 7, False), (3, 3, True), (4, 4, True), (5, 3, False), (5, 4, False), (7, 7, True)]
+
+
 def test_lists_of_unlike_texts_are_compared_in_full(spark, monkeypatch):
     # One list for all texts: its leader is unlike nearly all of them.
     monkeypatch.setattr(text_duplicates, "list_codes", lambda values, threshold: np.array([1]))
