@@ -22,9 +22,15 @@ from tablewright.sources.tables import read_table
 LEAST_EXPLAINED = 0.2
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Stored rows with a number of their own: ids may repeat or be missing."""
-    return docs.withColumn("row_number", F.monotonically_increasing_id())
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows with a number of their own: ids may repeat or be missing.
+
+    The numbers depend on how the files are split, which may change from one read
+    to the next, so they are stored with the rows.
+    """
+    path = scratch_dir(spark, "numbered")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +55,7 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicate texts."""
-    rows = _numbered(docs)
+    rows = _numbered(spark, docs)
     kept = near_duplicate_texts(rows, "row_number").where("kept").select("row_number")
     return rows.join(kept, "row_number", "left_semi").select(docs.columns)
 
@@ -59,7 +65,7 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Texts without words add nothing to a source and are left out.
     """
-    rows = _numbered(docs)
+    rows = _numbered(spark, docs)
     taken = mix_sources(rows, "row_number").where("taken > 0").select("row_number", "copies")
     return (rows.join(taken, "row_number")
             .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))

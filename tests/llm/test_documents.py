@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tablewright.llm import packing, text_duplicates, token_records
 from tablewright.llm.components import connected_components
 from tablewright.llm.languages import fit_languages, name_languages
@@ -204,6 +205,30 @@ def test_mix_reaches_its_targets(spark, odd):
     assert mix_sources(odd).count() == odd.count()
 
 
+@pytest.mark.parametrize("stage, operator", [("without_near_copies", "near_duplicate_texts"),
+                                             ("mixed_by_source", "mix_sources")])
+def test_stages_keep_their_documents_when_files_are_split_anew(spark, tmp_path, monkeypatch, stage, operator):
+    texts = base_texts(40)
+    # Copies go in the one stage, texts without words in the other.
+    spare = texts if operator == "near_duplicate_texts" else [""] * 40
+    rows = [(i, text, "s", "x") for i, text in enumerate(texts + spare)]
+    spark.createDataFrame(rows, SCHEMA).repartition(8).write.parquet(f"{tmp_path}/docs")
+    setting, decide = "spark.sql.files.maxPartitionBytes", getattr(corpus_pipeline, operator)
+    before = spark.conf.get(setting)
+
+    def then_split_anew(*args):
+        decided = decide(*args)
+        spark.conf.set(setting, "1000")
+        return decided
+
+    monkeypatch.setattr(corpus_pipeline, operator, then_split_anew)
+    try:
+        found = getattr(corpus_pipeline, stage)(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(r.text for r in found) == sorted(texts)
+
+
 def test_empty_tables(spark, tokenizer):
     none = spark.createDataFrame([], SCHEMA + ", lang string")
     model = fit_languages(none)
