@@ -99,7 +99,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str, vect
     rows without an id; only vectors of the most common length are searched.
     A row that repeats counts each time. Empty tables give an empty result.
 
-    ``chance`` is the wanted share of true neighbours found. The usual distance
+    ``chance`` is the wanted share of true neighbours found. A query that meets too
+    few vectors to fill its ranks is compared with all. The usual distance
     of the ``k``-th neighbour, which sets how many buckets that takes, is
     measured on CALIBRATION_QUERIES queries against all rows. Identical vectors
     are searched once; then the ``k + 1`` smallest ids of each stand for it,
@@ -191,10 +192,35 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str, vect
 
     candidates = (probes.groupBy("cell", "part").cogroup(points.groupBy("cell", "part"))
                   .applyInArrow(scored, "asked long, node long, score double"))
-    # Both tables may find a vector, with sums that differ in their last bits.
-    best = candidates.groupBy("asked", "node").agg(F.max("score").alias("score"))
-    near = Window.partitionBy("asked").orderBy(F.desc("score"), "node")
-    best = best.withColumn("at", F.row_number().over(near)).where(F.col("at") <= k + 1)
+
+    def closest(candidates: DataFrame) -> DataFrame:
+        # Both tables may find a vector, with sums that differ in their last bits.
+        best = candidates.groupBy("asked", "node").agg(F.max("score").alias("score"))
+        near = Window.partitionBy("asked").orderBy(F.desc("score"), "node")
+        return (best.withColumn("at", F.row_number().over(near)).where(F.col("at") <= k + 1)
+                .select("asked", "node", "score"))
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, x in matrices(batch, "vector"):
+                yield pa.RecordBatch.from_arrays([batch["node"].take(pa.array(at)), as_binary(x)],
+                                                 ["node", "values"])
+
+    best = cut(closest(candidates))
+    filled = best.groupBy(F.col("asked").alias("node")).count().where(F.col("count") > k)
+    short = cut(asked.join(filled, "node", "left_anti"))
+    if n_short := short.count():
+        # Each block of these queries meets each part of the vectors.
+        blocks, parts = (math.ceil(n / BUCKET_ROWS) for n in (n_short, shape["n"]))
+        every = (distinct.mapInArrow(packed, "node long, values binary")
+                 .withColumn("part", F.pmod(F.hash("node"), F.lit(parts)))
+                 .withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+        short = (short.mapInArrow(packed, "node long, values binary")
+                 .withColumn("cell", F.pmod(F.hash("node"), F.lit(blocks)))
+                 .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+        compared = (short.groupBy("cell", "part").cogroup(every.groupBy("cell", "part"))
+                    .applyInArrow(scored, "asked long, node long, score double"))
+        best = closest(best.unionByName(compared))
 
     named = best.join(distinct.select("node", "ids", F.col("vector").alias("other")), "node")
     exact = F.aggregate(F.zip_with("vector", "other", lambda a, b: a.cast("double") * b),

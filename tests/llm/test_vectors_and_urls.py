@@ -35,6 +35,14 @@ def test_neighbours_reach_the_wanted_recall(spark):
     assert nearest_neighbours(empty, empty, "vec_id", "embedding").count() == 0
 
 
+def test_isolated_queries_get_all_their_neighbours(spark):
+    # Opposite vectors lie in buckets that hardly any query visits.
+    x = np.concatenate([np.eye(16), -np.eye(16)])[:21]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], SCHEMA)
+    found = nearest_neighbours(table, table, "vec_id", "embedding", chance=0.5).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(i, j) for i in range(21) for j in range(21) if i != j}
+
+
 def test_links_match_all_pairs(spark):
     x = vectors().astype(float)
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
