@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrow_groups import binary_rows
@@ -96,7 +97,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str, vect
     precision); ties go to the smaller id. A query's own id is no candidate.
     With fewer than ``k`` other rows all found are returned. Vectors that are
     NULL, zero or have a missing or non-finite component take no part, nor do
-    rows without an id; only vectors of the most common length are searched.
+    rows without an id; a query's neighbours are among the vectors of its length.
     A row that repeats counts each time. Empty tables give an empty result.
 
     ``chance`` is the wanted share of true neighbours found. A query that meets too
@@ -121,16 +122,38 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str, vect
         .withColumn("norm", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)))
         .withColumn("width", F.size("vector")))
     wanted = cut(prepared(queries).withColumn("width", F.size("vector")))
-    shape = distinct.groupBy("width").agg(F.count("*").alias("n"), F.max("norm").alias("longest"),
-                                          F.min(F.col("ids")[0]).alias("smallest")) \
-        .orderBy(F.desc("n"), "width").first()
+    shapes = (distinct.groupBy("width").agg(F.count("*").alias("n"), F.max("norm").alias("longest"))
+              .join(wanted.select("width").distinct(), "width", "left_semi").orderBy("width").collect())
     empty = "query_id long, rank int, vec_id long, score double"
-    if shape is None:
+    if not shapes:
         return vectors.sparkSession.createDataFrame([], empty)
-    width, longest = shape["width"], shape["longest"]
-    distinct, wanted = (df.where(F.col("width") == width) for df in (distinct, wanted))
-    asked = wanted.groupBy("node").agg(F.first("vector").alias("vector"))
+    asked = wanted.groupBy("node").agg(F.first("vector").alias("vector"), F.first("width").alias("width"))
+    best = reduce(DataFrame.unionByName, [
+        _closest(*(df.where(F.col("width") == shape["width"]) for df in (distinct, asked)),
+                 shape, k, tables, chance, seed) for shape in shapes])
+
+    named = best.join(distinct.select("node", "ids", F.col("vector").alias("other")), "node")
+    exact = F.aggregate(F.zip_with("vector", "other", lambda a, b: a.cast("double") * b),
+                        F.lit(0.0), lambda s, x: s + x)
+    results = (named.join(asked.select(F.col("node").alias("asked"), "vector"), "asked")
+               .select("asked", "ids", exact.alias("score")))
+    ranked = Window.partitionBy("query_id", "copy").orderBy(F.desc("score"), "vec_id")
+    return (wanted.select(F.col("node").alias("asked"), F.col("id").alias("query_id"),
+                          F.monotonically_increasing_id().alias("copy"))
+            .join(results, "asked")
+            .select("query_id", "copy", "score", F.explode("ids").alias("vec_id"))
+            .where("query_id <> vec_id")
+            .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
+
+
+def _closest(distinct: DataFrame, asked: DataFrame, shape: Row, k: int, tables: int, chance: float,
+             seed: int) -> DataFrame:
+    """``asked, node, score`` of the ``k + 1`` closest vectors, all of one length.
 
+    ``shape`` has that length (``width``), their number ``n`` and the ``longest`` norm.
+    """
+    width, longest = shape["width"], shape["longest"]
     distance = _usual_distance(distinct, asked, longest, k)
     interval = 2.0 * longest
     hashes = max(1, round(math.log(max(2.0, shape["n"] / BUCKET_ROWS), 2.5)))
@@ -221,20 +244,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str, vect
         compared = (short.groupBy("cell", "part").cogroup(every.groupBy("cell", "part"))
                     .applyInArrow(scored, "asked long, node long, score double"))
         best = closest(best.unionByName(compared))
-
-    named = best.join(distinct.select("node", "ids", F.col("vector").alias("other")), "node")
-    exact = F.aggregate(F.zip_with("vector", "other", lambda a, b: a.cast("double") * b),
-                        F.lit(0.0), lambda s, x: s + x)
-    results = (named.join(asked.withColumnRenamed("node", "asked"), "asked")
-               .select("asked", "ids", exact.alias("score")))
-    ranked = Window.partitionBy("query_id", "copy").orderBy(F.desc("score"), "vec_id")
-    return (wanted.select(F.col("node").alias("asked"), F.col("id").alias("query_id"),
-                          F.monotonically_increasing_id().alias("copy"))
-            .join(results, "asked")
-            .select("query_id", "copy", "score", F.explode("ids").alias("vec_id"))
-            .where("query_id <> vec_id")
-            .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    return best
 
 
 def _usual_distance(distinct: DataFrame, asked: DataFrame, longest: float, k: int) -> float:

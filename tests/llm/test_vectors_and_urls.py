@@ -43,6 +43,15 @@ def test_isolated_queries_get_all_their_neighbours(spark):
     assert {(r.query_id, r.vec_id) for r in found} == {(i, j) for i in range(21) for j in range(21) if i != j}
 
 
+def test_queries_of_every_length_are_answered(spark):
+    x = vectors()[:40].tolist()
+    table = spark.createDataFrame([(i, v if i < 30 else v[:8]) for i, v in enumerate(x)], SCHEMA)
+    found = nearest_neighbours(table, table.where("vec_id % 10 = 5"), "vec_id", "embedding").collect()
+    pairs = {(r.query_id, r.vec_id) for r in found}
+    assert {v for q, v in pairs if q == 35} == set(range(30, 40)) - {35}
+    assert all(sum(q == i for q, _ in pairs) == 20 for i in (5, 15, 25))
+
+
 def test_links_match_all_pairs(spark):
     x = vectors().astype(float)
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
