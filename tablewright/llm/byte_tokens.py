@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -30,15 +30,19 @@ from tablewright.sources.tables import read_table
 #: How texts are split before merging, as published with the vocabulary.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: States and splits that a task remembers at a time.
-REMEMBERED_STATES = 150_000
-REMEMBERED_SPLITS = 300_000
+#: States, pairs of tokens and splits that a task remembers at a time.
+REMEMBERED_STATES = 120_000
+REMEMBERED_PAIRS = 200_000
+REMEMBERED_SPLITS = 100_000
+#: Bytes that are read without making states once a step is new.
+UNRECORDED = 32
 #: Texts or ids that leave a task together have about this many bytes.
 SLICE_BYTES = 1 << 22
 #: Ids that are decoded at a time.
 DECODED_IDS = 1 << 16
 
 BYTES = [bytes([i]) for i in range(256)]
+NEITHER = False, False
 Item = tuple[tuple[bytes, ...], bytes]
 
 
@@ -63,24 +67,28 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.growing = {token[:i] for token in ranks for i in range(1, len(token))}
+        growing = {token[:i] for token in ranks for i in range(1, len(token))}
+        #: For the start of any token: whether it can grow, and whether it is a token itself.
+        self.kinds = {part: (part in growing, part in ranks) for part in growing.union(ranks)}
         #: Grows with the vocabulary alone.
         self.edges: dict[tuple[bytes, int], tuple[bytes, ...]] = {}
+        self.neighbours: dict[tuple[bytes, bytes], bool] = {}
         self._forget()
 
     def _forget(self) -> None:
-        self.neighbours: dict[tuple[bytes, bytes], bool] = {}
         self.states: dict[tuple[Item, ...], dict] = {}
         self.start = self._state(self.START)
 
     def _state(self, items: tuple[Item, ...]) -> dict:
         """The steps from a state by byte; under None, what is left to emit when the text ends."""
         if items not in self.states:
-            left = next(path[1:] for path, part in items if not part)
-            self.states[items] = {None: tuple(self.ranks[token] for token in left)}
-            self.states[items]["items"] = items
+            self.states[items] = {None: self._left(items), "items": items}
         return self.states[items]
 
+    def _left(self, items: Iterable[Item]) -> tuple[int, ...]:
+        """What is left to emit when the text ends here."""
+        return tuple([self.ranks[token] for path, part in items if not part for token in path[1:]])
+
     def _halves(self, token: bytes) -> tuple[bytes, bytes]:
         """The two tokens whose merge gives this one."""
         parts = [token[i:i + 1] for i in range(len(token))]
@@ -120,42 +128,68 @@ class Transducer:
             else:
                 j += 1
 
-    def _step(self, state: dict, byte: int) -> tuple[dict, tuple[int, ...]]:
-        """The next state and the ids that are certain now."""
-        items, ended = [], False
-        for path, part in state["items"]:
-            part += BYTES[byte]
-            if part in self.growing:
-                items.append((path, part))
+    def _read(self, items: Iterable[Item], byte: bytes) -> list[Item]:
+        """The items after one more byte."""
+        after, ended = [], False
+        for path, part in items:
+            part += byte
+            grows, whole = self.kinds.get(part, NEITHER)
+            if grows:
+                after.append((path, part))
             # The bytes read so far have one right cut only.
-            if not ended and part in self.ranks:
-                pair = path[-1], part
-                ended = self.neighbours.get(pair)
+            if whole and not ended:
+                before = path[-1]
+                ended = self.neighbours.get((before, part))
                 if ended is None:
-                    ended = self.neighbours[pair] = not path[-1] or self.follows(*pair)
+                    ended = self.neighbours[before, part] = not before or self.follows(before, part)
                 if ended:
-                    items.append(((*path, part), b""))
+                    after.append(((*path, part), b""))
+        return after
+
+    def _reach(self, items: list[Item]) -> tuple[dict, tuple[int, ...]]:
+        """The state of some items, and the ids on which all of them agree."""
         first = items[0][0]
         certain, shortest = 0, min([len(path) for path, _ in items]) - 1
         while certain < shortest and all([path[certain + 1] == first[certain + 1] for path, _ in items]):
             certain += 1
         if certain:
             items = [(path[certain:], part) for path, part in items]
-        emitted = tuple([self.ranks[token] for token in first[1:certain + 1]])
-        state[byte] = self._state(tuple(items)), emitted
-        return state[byte]
+        return self._state(tuple(items)), tuple([self.ranks[token] for token in first[1:certain + 1]])
 
     def ids(self, data: bytes) -> list[int]:
         if data in self.ranks:
             return [self.ranks[data]]
         if len(self.states) > REMEMBERED_STATES:
             self._forget()
-        state, found = self.start, []
-        for byte in data:
-            state, emitted = state.get(byte) or self._step(state, byte)
+        if len(self.neighbours) > REMEMBERED_PAIRS:
+            self.neighbours.clear()
+        state, found, at = self.start, [], 0
+        while True:
+            for byte in data[at:] if at else data:
+                step = state.get(byte)
+                if not step:
+                    break
+                state, emitted = step
+                found += emitted
+                at += 1
+            else:
+                found += state[None]
+                return found
+            if step is None:
+                # Most new steps never come again: the first time, only the fact is kept.
+                state[byte] = ()
+                items = state["items"]
+                for byte in data[at:at + UNRECORDED]:
+                    items = self._read(items, BYTES[byte])
+                at += UNRECORDED
+                if at >= len(data):
+                    found += self._left(items)
+                    return found
+                state, emitted = self._reach(items)
+            else:
+                state[byte] = state, emitted = self._reach(self._read(state["items"], BYTES[byte]))
+                at += 1
             found += emitted
-        found += state[None]
-        return found
 
 
 @cache
@@ -172,19 +206,16 @@ def unknown_characters() -> str:
 
 
 class ByteEncoder:
-    """Encodes and decodes texts with one vocabulary."""
+    """Turns texts into the ids of one vocabulary."""
 
     def __init__(self, content: bytes):
-        ranks = read_ranks(content)
-        self.transducer = Transducer(ranks)
-        self.tokens = np.empty(max(ranks.values()) + 1, object)
-        self.tokens[:] = b""
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
+        self.transducer = Transducer(read_ranks(content))
         self.split = regex.compile(SPLIT)
         #: Characters whose kind was settled long ago.
-        self.settled = regex.compile(r"[\x00-ԯ -⁤　-ヿ一-鿿]*")
+        self.settled = regex.compile(r"[\u0000-\u052F\u2000-\u2064\u3000-\u30FF\u4E00-\u9FFF]*")
+        #: The ids of splits; those not met for long drop out with the earlier ones.
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     @cache
     def _careful_split(self) -> regex.Pattern:
@@ -194,7 +225,7 @@ class ByteEncoder:
         return regex.compile("(?V1)" + SPLIT.replace(r"[^\s\p{L}\p{N}]", neither)
                              .replace(r" ?\p{L}", " ?" + letters).replace(r" ?\p{N}", " ?" + digits))
 
-    def encode(self, text: str | None) -> bytes:
+    def __call__(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers; none for None."""
         if not text:
             return b""
@@ -203,15 +234,25 @@ class ByteEncoder:
         try:
             return b"".join(map(self.known.__getitem__, parts))
         except KeyError:
-            new = set(parts).difference(self.known)
-            if len(self.known) + len(new) > REMEMBERED_SPLITS:
-                self.known.clear()
-                new = set(parts)
-            for part in new:
-                self.known[part] = np.array(self.transducer.ids(part.encode()), "<u4").tobytes()
+            if len(self.known) > REMEMBERED_SPLITS:
+                self.known, self.earlier = {}, self.known
+            for part in set(parts).difference(self.known):
+                ids = self.earlier.get(part)
+                if ids is None:
+                    ids = np.array(self.transducer.ids(part.encode()), "<u4").tobytes()
+                self.known[part] = ids
             return b"".join(map(self.known.__getitem__, parts))
 
-    def decode(self, ids: bytes | None) -> str:
+
+class ByteDecoder:
+    """Turns the ids of one vocabulary into texts."""
+
+    def __init__(self, content: bytes):
+        ranks = read_ranks(content)
+        self.tokens = np.full(max(ranks.values()) + 1, b"", object)
+        self.tokens[list(ranks.values())] = list(ranks)
+
+    def __call__(self, ids: bytes | None) -> str:
         """The text of little-endian ids. Bytes that are no UTF-8 become U+FFFD.
 
         A character may spread over several tokens: the decoder keeps its first
@@ -224,17 +265,18 @@ class ByteEncoder:
 
 
 @cache
-def byte_encoder(content: bytes) -> ByteEncoder:
-    """One encoder for all tasks that a Python worker runs."""
-    return ByteEncoder(content)
+def coder(kind: type[ByteEncoder | ByteDecoder], content: bytes) -> ByteEncoder | ByteDecoder:
+    """One for all tasks that a Python worker runs."""
+    return kind(content)
 
 
-def _mapped(rows: DataFrame, ranks: bytes, method: str, result: pa.DataType, layout: str) -> DataFrame:
-    """The rows with what a method of the encoder makes of their last column."""
+def _mapped(rows: DataFrame, ranks: bytes, kind: type[ByteEncoder | ByteDecoder], result: pa.DataType,
+            layout: str) -> DataFrame:
+    """The rows with what an encoder or decoder makes of their last column."""
     names = [column.split()[0] for column in layout.split(", ")]
 
     def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        apply = getattr(byte_encoder(ranks), method)
+        apply = coder(kind, ranks)
         for batch in batches:
             made, size, start = [], 0, 0
             for row, value in enumerate(batch.columns[-1], 1):
@@ -257,14 +299,14 @@ def encode_texts(docs: DataFrame, ranks: bytes, id_col: str = "doc_id",
     NULL or repeated id are kept. Other columns of ``docs`` are left out.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return _mapped(rows, ranks, "encode", pa.binary(), "doc_id long, ids binary")
+    return _mapped(rows, ranks, ByteEncoder, pa.binary(), "doc_id long, ids binary")
 
 
 def decode_texts(encoded: DataFrame, ranks: bytes, id_col: str = "doc_id",
                  ids_col: str = "ids") -> DataFrame:
     """``doc_id, ids, text`` of every row of ids; NULL ids give an empty text."""
     rows = encoded.select(F.col(id_col).cast("long").alias("doc_id"), F.col(ids_col).alias("ids"))
-    return _mapped(rows, ranks, "decode", pa.string(), "doc_id long, ids binary, text string")
+    return _mapped(rows, ranks, ByteDecoder, pa.string(), "doc_id long, ids binary, text string")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

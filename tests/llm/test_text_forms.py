@@ -79,14 +79,14 @@ def test_splits_of_few_letters_and_of_rare_characters(ranks, monkeypatch):
     for alphabet in ("ab", "etaoinsrh", " \n\t\xa0a1'", "=-", "é中🙂a ", byte_tokens.unknown_characters() + "a1 "):
         for size in rng.integers(1, 80, 150):
             text = "".join(rng.choice(list(alphabet), size))
-            assert np.frombuffer(coder.encode(text), "<u4").tolist() == library.encode_ordinary(text), text
+            assert np.frombuffer(coder(text), "<u4").tolist() == library.encode_ordinary(text), text
 
 
 def test_a_character_may_spread_over_tokens_that_are_decoded_apart(ranks, monkeypatch):
     monkeypatch.setattr(byte_tokens, "DECODED_IDS", 1)
-    coder = byte_tokens.ByteEncoder(ranks)
-    assert coder.decode(coder.encode("𒀀🙂 é")) == "𒀀🙂 é"
-    assert coder.decode(coder.encode("𒀀")[:4]).strip("�") == ""
+    encode, decode = byte_tokens.ByteEncoder(ranks), byte_tokens.ByteDecoder(ranks)
+    assert decode(encode("𒀀🙂 é")) == "𒀀🙂 é"
+    assert decode(encode("𒀀")[:4]).strip("�") == ""
 
 
 def one_apart(a, b):
