@@ -20,6 +20,7 @@ One writer per table is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +44,9 @@ from .relations import (
 
 LAST_ALTERED = "last_altered"
 
+#: On a complete stage of partitions: what publishing it does besides writing its rows.
+PUBLISH_PROPERTY = "stage.publish"
+
 Query = str | DataFrame | Callable[[], DataFrame]
 
 
@@ -186,10 +190,14 @@ def recover(spark: SparkSession, target: str | RelationName) -> None:
     renames of a swap, the backup alone holds the rows.
     """
     rel = _as_name(spark, target)
-    staged = [staging_name(rel, suffix).identifier.lower() for suffix in ("swap", "retype")]
+    partitions, *others = [staging_name(rel, suffix).identifier.lower()
+                           for suffix in ("partitions", "swap", "retype")]
     for row in spark.sql(f"SHOW TABLES IN {_q(rel.schema)} LIKE 'tmp__*'").collect():
-        if row.tableName.lower().startswith(tuple(staged)):
-            drop_relation(spark, rel.sibling(row.tableName))
+        staged = rel.sibling(row.tableName)
+        if row.tableName.lower().startswith(partitions) and PUBLISH_PROPERTY in table_properties(spark, staged):
+            publish_partitions(spark, staged, rel)
+        elif row.tableName.lower().startswith((partitions, *others)):
+            drop_relation(spark, staged)
     bak = backup_name(rel)
     if relation_type(spark, bak) is None:
         return
@@ -199,6 +207,48 @@ def recover(spark: SparkSession, target: str | RelationName) -> None:
         drop_relation(spark, bak)
 
 
+def stage_partitions(spark: SparkSession, target: RelationName, rows: DataFrame, partition_col: str,
+                     touched: list, properties: dict[str, str]) -> RelationName:
+    """Store the whole new contents of the ``touched`` partitions beside the target.
+
+    Once complete, the stage says what publishing it takes: which touched
+    partitions are left without rows, and the properties that the target gets.
+    """
+    staged = create_table_as(spark, staging_name(target, unique_name("partitions")), rows,
+                             partition_by=[partition_col])
+    filled = {r[0] for r in spark.table(staged.quoted).select(F.col(partition_col).cast("string"))
+              .distinct().collect()}
+    values = spark.createDataFrame([(v,) for v in touched], rows.select(partition_col).schema)
+    texts = [r[0] for r in values.select(F.col(partition_col).cast("string")).collect()]
+    todo = {"column": partition_col, "emptied": [t for t in texts if t not in filled], "properties": properties}
+    set_properties(spark, staged, {PUBLISH_PROPERTY: json.dumps(todo)})
+    return staged
+
+
+def publish_partitions(spark: SparkSession, staged: RelationName, target: RelationName) -> None:
+    """Write complete partitions over the target's, and drop the stage.
+
+    Spark deletes a partition's old files before the new ones are in place. The
+    stage holds all their rows until the end, so a stopped run is finished by
+    doing the same again.
+    """
+    todo = json.loads(table_properties(spark, staged)[PUBLISH_PROPERTY])
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        (spark.table(staged.quoted).select(*spark.table(target.quoted).columns)
+         .write.insertInto(target.quoted, overwrite=True))
+    finally:
+        spark.conf.set(mode, previous)
+    for value in todo["emptied"]:
+        literal = "null" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        spark.sql(f"ALTER TABLE {target.quoted} DROP IF EXISTS PARTITION ({_q(todo['column'])} = {literal})")
+    spark.sql(f"REFRESH TABLE {target.quoted}")
+    set_properties(spark, target, {**todo["properties"], LAST_ALTERED: _now_text()})
+    drop_relation(spark, staged)
+
+
 def relation_docs(spark: SparkSession, rel: RelationName) -> tuple[str | None, dict[str, str], dict[str, str]]:
     """(comment, properties, column comments) of a relation."""
     info = spark.catalog.getTable(rel.dotted)

@@ -27,7 +27,7 @@ from ..functions.timestamps import ntz_lit
 from ..functions.versions import first_per_key
 from ..operators.incremental import merge_partitions_run, merge_run
 from ..operators.materialize import create_table_as, recover, replace_table
-from ..operators.relations import RelationName, relation_type, set_properties, table_properties
+from ..operators.relations import RelationName, relation_type, table_properties
 
 EPOCH_PROPERTY = "stream.last_epoch"
 WATERMARK_PROPERTY = "stream.watermark"
@@ -55,23 +55,20 @@ def upsert_stream(spark: SparkSession, stream: DataFrame, target: RelationName,
     """Keep a latest-version table by ``key`` up to date from a stream of loads.
 
     Each trigger upserts its rows (first row per key under ``order``) and
-    records its epoch; a replayed epoch is skipped. Without ``partition_col``
-    the new contents and the epoch are published in one swap. With it the
-    target is partitioned by that column and a trigger rewrites only the
-    partitions it touches; that upsert is idempotent, so the epoch is recorded
-    after the data and a trigger replayed in between applies to the same
-    result.
+    publishes its epoch with them; a replayed epoch is skipped. With
+    ``partition_col`` the target is partitioned by that column and a trigger
+    rewrites only the partitions it touches.
     """
     def each(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
         if epoch <= applied_epoch(session, target):
             return
+        done = {EPOCH_PROPERTY: str(epoch)}
         if partition_col is None:
-            merge_run(session, target, batch, key=key, order=order,
-                      properties={EPOCH_PROPERTY: str(epoch)})
-            return
-        merge_partitions_run(session, target, batch, key=key, order=order, partition_col=partition_col)
-        set_properties(session, target, {EPOCH_PROPERTY: str(epoch)})
+            merge_run(session, target, batch, key=key, order=order, properties=done)
+        else:
+            merge_partitions_run(session, target, batch, key=key, order=order, partition_col=partition_col,
+                                 properties=done)
 
     return _start(stream, each, checkpoint, available_now)
 
@@ -125,9 +122,12 @@ def hourly_stream(spark: SparkSession, stream: DataFrame, target: RelationName,
         session = batch.sparkSession
         recover(session, target)
         props = table_properties(session, target) if relation_type(session, target) == "table" else {}
+        old_mark = props.get(WATERMARK_PROPERTY)
         if epoch <= int(props.get(EPOCH_PROPERTY, "-1")):
+            # It may have stopped between publishing the counts and emitting closed windows.
+            if old_mark is not None:
+                _emit_closed(session, target, closed, dt.datetime.fromisoformat(old_mark) - lateness)
             return
-        old_mark = props.get(WATERMARK_PROPERTY)
         batch_max = batch.agg(F.max(event_col)).first()[0]
         if old_mark is None:
             counted = batch
@@ -146,7 +146,7 @@ def hourly_stream(spark: SparkSession, stream: DataFrame, target: RelationName,
         if new_mark is not None:
             new_props[WATERMARK_PROPERTY] = new_mark.isoformat()
         if relation_type(session, target) is None:
-            create_table_as(session, target, hourly, properties=new_props)
+            replace_table(session, target, hourly, properties=new_props)
         else:
             stored = session.table(target.quoted).alias("s")
             merged = stored.join(hourly.alias("h"), F.col("s.window_start") == F.col("h.window_start"),

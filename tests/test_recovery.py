@@ -22,7 +22,7 @@ def rows_of(spark, target):
 
 
 def names_in(spark, target):
-    return {r.tableName for r in spark.sql(f"SHOW TABLES IN {target.schema}").collect()}
+    return {r.tableName for r in spark.sql(f"SHOW TABLES IN {target.schema}").collect() if not r.isTemporary}
 
 
 def batch(spark, *rows):
@@ -50,6 +50,64 @@ def test_upsert_after_a_stopped_swap_keeps_all_rows(spark, target, step, merge):
     assert names_in(spark, target) == {"kept"}
 
 
+def partitioned(spark, *rows):
+    return spark.createDataFrame(rows, "id long, value string, part date")
+
+
+JAN, FEB = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
+
+
+@pytest.mark.parametrize("lost", [0, 1, 2])
+def test_an_overwrite_that_stops_between_its_partitions_is_finished(spark, target, monkeypatch, lost):
+    def run(number, *rows):
+        incremental.merge_partitions_run(spark, target, partitioned(spark, *rows), key="id",
+                                         order=[F.col("value")], partition_col="part", run=number)
+
+    run(1, (1, "a", JAN), (2, "b", JAN), (3, "c", FEB), (4, "d", None))
+
+    def stop(session, staged, into):
+        # Imitates a stop after Spark has deleted some old partitions.
+        for part in [f"part = '{JAN}'", "part = null"][:lost]:
+            session.sql(f"ALTER TABLE {into.quoted} DROP PARTITION ({part})")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "publish_partitions", stop)
+        with pytest.raises(RuntimeError):
+            run(2, (1, "A", JAN), (3, "C", None))
+    run(2, (1, "A", JAN), (3, "C", None))
+    expected = [(1, "A", JAN), (2, "b", JAN), (3, "C", None), (4, "d", None)]
+    assert rows_of(spark, target) == expected
+    run(3, (4, "D", FEB), (3, "c", FEB))
+    assert rows_of(spark, target) == [*expected[:2], (3, "c", FEB), (4, "D", FEB)]
+    assert names_in(spark, target) == {"kept"}
+
+
+def test_a_load_with_bad_keys_is_rejected_whole_and_reported_once(spark, target):
+    report = target.sibling("rejected")
+    loads = {1: [(None, "x"), (1, "x")], 2: [(1, "a"), (2, "b")], 3: [(2, "B"), (3, "c"), (3, "c"), (None, "n")],
+             4: [(2, None), (4, "d")]}
+    accepted = []
+    for run in (1, 1, 2, 3, 3, 2, 4, 3, 4):
+        accepted.append(incremental.merge_checked_run(spark, target, report, batch(spark, *loads[run]), key="id",
+                                                      run=run, run_col="load"))
+    assert accepted[:5] == [False, False, True, False, False]
+    assert rows_of(spark, target) == [(1, "a"), (2, None), (4, "d")]
+    assert sorted(spark.table(report.quoted).collect(), key=repr) == [(1, None, 1), (3, 3, 2), (3, None, 1)]
+
+
+def test_an_upsert_follows_changing_columns(spark, target):
+    report = target.sibling("rejected")
+    materialize.create_table_as(spark, target, spark.createDataFrame(
+        [(1, "a", "x"), (2, "b", "y")], "id long, name string, code string"))
+    loads = [spark.createDataFrame([(2, None, 7), (3, "z", None)], "id long, code string, size int"),
+             spark.createDataFrame([(1, "A")], "id long, name string")]
+    for run in (1, 1, 2, 1, 2):
+        incremental.merge_checked_run(spark, target, report, loads[run - 1], key="id", run=run, run_col="load")
+    assert spark.table(target.quoted).columns == ["id", "name", "code", "size"]
+    assert rows_of(spark, target) == [(1, "A", "x", None), (2, "b", None, 7), (3, None, "z", None)]
+
+
 @pytest.mark.parametrize("step", ["stage", "backup"])
 def test_snapshot_after_a_stopped_swap_keeps_its_history(spark, target, step):
     def run(day, *rows):
