@@ -36,6 +36,11 @@ def latest_posting_order() -> list[Column]:
             F.col("booked_at").asc_nulls_first(), F.col("batch_id").asc_nulls_first()]
 
 
+def greatest_first(*columns: str) -> list[Column]:
+    """Greatest in the columns, in order: text by code point, NULLs lowest."""
+    return [F.col(c).desc_nulls_last() for c in columns]
+
+
 def earliest_posting_order() -> list[Column]:
     """Least loaded_at, then greater amount, then greater memo (NULLs lowest)."""
     return [F.col("loaded_at").asc()] + latest_posting_order()[1:]

@@ -293,13 +293,15 @@ def replace_table(spark: SparkSession, target: str | RelationName, query: Query,
                   keep_docs: bool = True,
                   suffix: str = "swap",
                   properties: dict[str, str] | None = None,
+                  prepare: Callable[[RelationName], None] | None = None,
                   fail_after: str | None = None) -> RelationName:
     """Rebuild a table in full from its query through stage-and-swap.
 
     Readers see the old contents until the swap and the new ones after it; a
     failed build keeps the old table. Partitioning, comments and properties
     of the old table carry over; ``properties`` are set on top, in the same
-    publish. ``fail_after`` ('stage' or 'backup') stops
+    publish. ``prepare`` gets the complete stage before the swap, for example to
+    document it; if it fails, the old table stays. ``fail_after`` ('stage' or 'backup') stops
     the swap at that step, to exercise recovery.
     """
     rel = _as_name(spark, target)
@@ -326,6 +328,8 @@ def replace_table(spark: SparkSession, target: str | RelationName, query: Query,
             apply_docs(spark, staged, comment, props, cols)
         if properties:
             set_properties(spark, staged, properties)
+        if prepare:
+            prepare(staged)
     except Exception:
         drop_relation(spark, staged)
         raise

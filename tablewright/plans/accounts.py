@@ -212,3 +212,65 @@ def credit_limit_clean_frame(extracts: DataFrame) -> DataFrame:
 
 def credit_limit_clean(spark: SparkSession, root: str) -> DataFrame:
     return credit_limit_clean_frame(Tables(spark, root).account_extracts)
+
+
+# --------------------------------------------- snapshot_check_deletes_report
+
+_TRACKED_SQL = ", ".join(TRACKED_COLUMNS)
+
+SNAPSHOT_CHECK_DELETES_REPORT_SQL = f"""
+WITH feed AS (SELECT account_id, CAST(extract_id AS BIGINT) AS extract_id, extracted_at, {_TRACKED_SQL}
+              FROM account_extracts
+              UNION ALL SELECT account_id, extract_id, extracted_at, {_TRACKED_SQL} FROM account_extracts_next),
+runs AS (SELECT extract_id, max(extracted_at) AS as_of, row_number() OVER (ORDER BY extract_id) AS no
+         FROM feed GROUP BY 1),
+picked AS (SELECT account_id, runs.*, row({_TRACKED_SQL}) AS vals
+           FROM (SELECT * FROM feed QUALIFY row_number() OVER (PARTITION BY account_id, extract_id
+                 ORDER BY {", ".join(c + " NULLS FIRST" for c in TRACKED_COLUMNS)}) = 1) JOIN runs USING (extract_id)),
+present AS (SELECT *, lag(no) OVER w AS before, lead(no) OVER w AS after, lag(vals) OVER w AS old
+            FROM picked WINDOW w AS (PARTITION BY account_id ORDER BY no)),
+opened AS (SELECT account_id, no, as_of FROM present
+           WHERE before IS NULL OR before < no - 1 OR vals IS DISTINCT FROM old)
+SELECT runs.extract_id, p.account_id, 'closed' AS event, runs.as_of,
+       (SELECT max(o.as_of) FROM opened o WHERE o.account_id = p.account_id AND o.no <= p.no) AS valid_from
+FROM present p JOIN runs ON runs.no = p.no + 1 WHERE after IS NULL OR after > p.no + 1
+UNION ALL
+SELECT extract_id, account_id, 'returned', as_of, as_of FROM present WHERE before < no - 1
+"""
+
+
+def vanished_and_returned(extracts: DataFrame) -> DataFrame:
+    """Per run, the accounts whose open version closes because the run lacks them, and those back.
+
+    One row per run and account: ``closed`` with the start of the version that
+    closed, or ``returned``. All follows from the gaps in each account's runs.
+    """
+    order = Window.orderBy("extract_id")
+    runs = (extracts.groupBy("extract_id").agg(F.max("extracted_at").alias("as_of"))
+            .select(F.col("extract_id").alias("_run"), "as_of", F.row_number().over(order).alias("no"),
+                    F.lead("extract_id").over(order).alias("next_run"),
+                    F.lead("as_of").over(order).alias("next_as_of")))
+    rows = (with_previous(check_rows(by_account(extracts.where(F.col("account_id").isNotNull()))))
+            .join(runs, F.col("extract_id") == F.col("_run")))
+    w = Window.partitionBy("account_id").orderBy("extract_id")
+    back = F.lag("no").over(w) < F.col("no") - 1
+    rows = rows.withColumn("back", F.coalesce(back, F.lit(False)))
+    opens = F.col("prev_extract_id").isNull() | F.col("back") | _changed()
+    goes = F.col("next_run").isNotNull() & (F.coalesce(F.lead("no").over(w), F.lit(0)) != F.col("no") + 1)
+
+    def event(name: str, run: str, as_of: str, valid_from: str):
+        return F.struct(F.col(run).cast("long").alias("extract_id"), "account_id", F.lit(name).alias("event"),
+                        F.col(as_of).alias("as_of"), F.col(valid_from).alias("valid_from"))
+
+    return (rows.withColumn("goes", goes)
+            .withColumn("opened", F.last(F.when(opens, F.col("as_of")), ignorenulls=True).over(w))
+            .select(F.explode(F.array_compact(F.array(
+                F.when(F.col("goes"), event("closed", "next_run", "next_as_of", "opened")),
+                F.when(F.col("back"), event("returned", "extract_id", "as_of", "as_of"))))).alias("e"))
+            .select("e.*"))
+
+
+def snapshot_check_deletes_report(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that vanished from or came back in each extract of both extract tables."""
+    t = Tables(spark, root)
+    return vanished_and_returned(t.account_extracts.unionByName(t.account_extracts_next))

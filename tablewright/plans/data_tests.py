@@ -10,6 +10,8 @@ and spaces matter.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from ..operators.relations import RelationName, create_schema
 from ..session import ensure_checkpoint_dir, unique_name
 from ..sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 # Accepted entry types of postings.
 ENTRY_TYPES = ["DEBIT", "CREDIT", "FEE", "INTEREST", "REVERSAL"]
 # Accepted account statuses of the account master.
@@ -113,9 +117,17 @@ FROM ({SCHEMA_TEST_RUN_SQL})
 """
 
 
+def run_declared_tests(spark: SparkSession, root: str) -> checks.SuiteResult:
+    """The results of every declared test, and whether the run as a whole ``failed``."""
+    return checks.run_tests(spark, declared_tests(spark, root))
+
+
 def schema_test_run(spark: SparkSession, root: str) -> DataFrame:
-    """Run every declared test and report its failure count and status."""
-    return checks.run_tests(spark, declared_tests(spark, root)).results
+    """Run every declared test and report its failure count and status; a failed run is logged as an error."""
+    suite = run_declared_tests(spark, root)
+    if suite.failed:
+        log.error("data tests failed")
+    return suite.results
 
 
 # ------------------------------------------------------------- validation

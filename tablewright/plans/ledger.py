@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from ..functions.text import clean_code
 from ..functions.timestamps import micros_between, ntz_lit
-from ..functions.versions import check_rows, latest_postings
+from ..functions.versions import check_rows, first_per_key, greatest_first, latest_postings
+from ..operators.seeds import loaded_records
 from ..sources.tables import Tables
+from .seeds import SEED_FX_RATES_SQL, SEED_TYPES, TOPIC_COLUMNS
 
 # Latest version of each entry_id, as SQL over a table named postings.
 LATEST_POSTINGS_SQL = """
@@ -222,3 +224,78 @@ def postings_redeliveries_frame(postings: DataFrame) -> DataFrame:
 
 def postings_redeliveries(spark: SparkSession, root: str) -> DataFrame:
     return postings_redeliveries_frame(Tables(spark, root).postings)
+
+
+# --------------------------------------------------------- ledger_monthly_eur
+
+LEDGER_MONTHLY_EUR_SQL = f"""
+WITH fx_rates AS ({SEED_FX_RATES_SQL}),
+p AS (
+  SELECT *, CAST(booked_at AS DATE) AS day, upper(trim(currency)) AS ccy FROM postings
+  QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY loaded_at DESC, amount DESC NULLS LAST,
+          memo DESC NULLS LAST, booked_at DESC, branch_code DESC NULLS LAST, currency DESC NULLS LAST) = 1),
+r AS (
+  SELECT upper(trim(currency)) AS ccy, rate_date, arg_max(rate_to_eur, (file_name, line_no)) AS rate
+  FROM fx_rates WHERE currency IS NOT NULL AND rate_date IS NOT NULL AND rate_to_eur IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT p.*, CASE WHEN p.ccy = 'EUR' THEN 1 ELSE r.rate END AS rate
+      FROM p ASOF LEFT JOIN r ON p.ccy = r.ccy AND p.day >= r.rate_date)
+SELECT CAST(date_trunc('month', booked_at) AS DATE) AS month, b.region, count(*) AS n_postings,
+       count(*) FILTER (c.amount IS NOT NULL AND c.rate IS NULL) AS n_unconverted,
+       CAST(round(sum(CAST(c.amount * CAST(c.rate AS DECIMAL(12,6)) AS DECIMAL(38,8))), 2) AS DECIMAL(25,2))
+         AS total_eur
+FROM c LEFT JOIN branches b ON b.branch_code = upper(trim(c.branch_code))
+GROUP BY 1, 2
+"""
+
+
+def with_latest_rate(rows: DataFrame, rates: DataFrame, currency: str = "currency", day: str = "day") -> DataFrame:
+    """``rows`` with ``rate``, that of their currency on the latest day up to their own; 1 for EUR.
+
+    ``rates`` has ``currency, rate_date, rate_to_eur, file_name, line_no``; of several
+    for a day, the one with the greatest file name and line counts. ``rows`` should
+    be totals per day: then a currency has a few rows a day, however many postings
+    it has. Rates and asked days lie in one order, along which the last rate is
+    carried forward.
+    """
+    known = (rates.where(F.col("currency").isNotNull() & F.col("rate_date").isNotNull()
+                         & F.col("rate_to_eur").isNotNull())
+             .groupBy(clean_code("currency").alias("_currency"), F.col("rate_date").alias("_day"))
+             .agg(F.max_by("rate_to_eur", F.struct("file_name", "line_no")).alias("_rate")))
+    asked = rows.select(F.col(currency).alias("_currency"), F.col(day).alias("_day")).distinct()
+    # A day's own rate counts for it, so both share one row.
+    days = asked.withColumn("_asked", F.lit(True)).join(known, ["_currency", "_day"], "full_outer")
+    along = Window.partitionBy("_currency").orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
+    carried = (days.withColumn("_rate", F.last("_rate", ignorenulls=True).over(along))
+               .where("_asked").drop("_asked"))
+    rate = F.when(F.col(currency) == "EUR", F.lit(1)).otherwise(F.col("_rate")).cast("decimal(12,6)")
+    return (rows.join(carried, (F.col(currency) == F.col("_currency")) & (F.col(day) == F.col("_day")), "left")
+            .withColumn("rate", rate).drop("_currency", "_day", "_rate"))
+
+
+def ledger_monthly_eur_frame(postings: DataFrame, branches: DataFrame, rates: DataFrame) -> DataFrame:
+    """Monthly totals per region in euros, each posting at the latest rate up to its booking day."""
+    order = greatest_first("loaded_at", "amount", "memo", "booked_at", "branch_code", "currency")
+    daily = (first_per_key(postings, ["entry_id"], order)
+             .groupBy(F.to_date("booked_at").alias("day"), clean_code("branch_code").alias("branch_code"),
+                      clean_code("currency").alias("currency"))
+             .agg(F.count(F.lit(1)).alias("n_postings"), F.count("amount").alias("n_amounts"),
+                  F.sum("amount").alias("amount")))
+    regions = branches.select(F.col("branch_code").alias("_code"), "region").dropDuplicates(["_code"])
+    in_eur = F.col("amount").cast("decimal(25,2)") * F.col("rate")
+    return (with_latest_rate(daily, rates)
+            .join(regions, F.col("branch_code") == F.col("_code"), "left")
+            .groupBy(F.trunc("day", "month").alias("month"), "region")
+            .agg(F.sum("n_postings").alias("n_postings"),
+                 F.coalesce(F.sum(F.when(F.col("rate").isNull(), F.col("n_amounts"))), F.lit(0)).alias("n_unconverted"),
+                 F.sum(in_eur).cast("decimal(25,2)").alias("total_eur")))
+
+
+def exchange_rates(upload_lines: DataFrame) -> DataFrame:
+    """The records of all fx_rates files that load cleanly."""
+    return loaded_records(upload_lines, SEED_TYPES, "fx_rates", TOPIC_COLUMNS["fx_rates"])
+
+
+def ledger_monthly_eur(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly totals per region in euros, with the uploaded exchange rates."""
+    t = Tables(spark, root)
+    return ledger_monthly_eur_frame(t.postings, t.branches, exchange_rates(t.upload_lines))

@@ -25,6 +25,7 @@ from ..operators.relations import (
     RelationError,
     RelationName,
     create_schema,
+    list_relations,
     relation_type,
     rename_relation,
     set_properties,
@@ -189,9 +190,9 @@ def swap_resume(spark: SparkSession, root: str) -> DataFrame:
     except RelationError:
         pass
     mat.replace_table(spark, target, account_counts(postings))
-    for leftover in (mat.backup_name(target), mat.staging_name(target, "swap")):
-        if relation_type(spark, leftover) is not None:
-            raise RelationError(f"{leftover} was left behind")
+    leftovers = [name for name, _ in list_relations(spark, schema) if name != target.identifier]
+    if leftovers:
+        raise RelationError(f"{', '.join(leftovers)} left behind")
     return spark.table(target.quoted)
 
 
@@ -301,10 +302,11 @@ def build_account_day_totals(spark: SparkSession, root: str, schema: str,
     from ..operators.docs import document_relation
     create_schema(spark, schema)
     target = RelationName(schema, "account_day_totals")
-    mat.replace_table(spark, target, account_day_totals(Tables(spark, root).postings, built_at))
-    document_relation(spark, target, ACCOUNT_DAY_TOTALS_DOCS["description"],
-                      ACCOUNT_DAY_TOTALS_DOCS["label"], ACCOUNT_DAY_TOTALS_DOCS["columns"])
-    return target
+    docs = ACCOUNT_DAY_TOTALS_DOCS
+    return mat.replace_table(
+        spark, target, account_day_totals(Tables(spark, root).postings, built_at),
+        prepare=lambda staged: document_relation(spark, staged, docs["description"], docs["label"],
+                                                 docs["columns"]))
 
 
 def table_model_build(spark: SparkSession, root: str, built_at: dt.datetime | None = None) -> DataFrame:

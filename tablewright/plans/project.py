@@ -16,9 +16,19 @@ Sources: the raw posting feed, account extracts and branch list. Models:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators.project import Model, run_project
+from ..functions.versions import latest_posting_order
+from ..operators import checks
+from ..operators.incremental import LAST_RUN_PROPERTY, merge_run
+from ..operators.materialize import recover, replace_table
+from ..operators.project import Model, Step, build_project, run_project
+from ..operators.relations import RelationName, relation_type, table_properties
 from ..session import unique_name
+from ..sources.tables import Tables
+from .data_tests import ACCOUNT_STATUSES
+from .history import apply_check_runs
+from .ledger import exchange_rates, ledger_monthly_eur_frame
 from .lifecycle import ledger_sources
 
 LEDGER_MODELS = [
@@ -73,3 +83,52 @@ def project_run(spark: SparkSession, root: str) -> DataFrame:
     sources = ledger_sources(spark, root)
     names = {f"raw_{t}": sources.sql_name("raw", t) for t in ("postings", "account_extracts", "branches")}
     return run_project(spark, LEDGER_MODELS, names, unique_name("tw_project"))
+
+
+def upsert_new_loads(spark: SparkSession, postings: DataFrame, target: RelationName) -> RelationName:
+    """Upsert the postings of all loads that the target doesn't hold yet, in one run."""
+    recover(spark, target)
+    if relation_type(spark, target) == "table":
+        done = int(table_properties(spark, target)[LAST_RUN_PROPERTY])
+        postings = postings.where(F.col("batch_id") > done)
+    newest = postings.agg(F.max("batch_id")).first()[0]
+    if newest is None and relation_type(spark, target) == "table":
+        return target
+    return merge_run(spark, target, postings, key="entry_id", order=latest_posting_order(), run=newest or 0)
+
+
+def warehouse_steps(t: Tables) -> list[Step]:
+    """The ledger warehouse with its lookup file, account history, upserted postings and data tests."""
+    return [
+        Step("fx_rates", "seed", lambda spark, target, _: replace_table(spark, target, exchange_rates(t.upload_lines)),
+             description="Uploaded exchange rates to the euro."),
+        Step("account_history", "snapshot",
+             lambda spark, target, _: apply_check_runs(spark, t.account_extracts, target),
+             description="Every version of each account."),
+        Step("postings_latest", "incremental",
+             lambda spark, target, _: upsert_new_loads(spark, t.postings, target),
+             description="Latest version of each posting.",
+             columns={"entry_id": "Journal number; one row per entry."}),
+        Step("unique_entry_id", "test",
+             lambda spark, _, names: checks.count_unique(spark.table(names["postings_latest"]), "entry_id"),
+             reads=["postings_latest"]),
+        Step("monthly_eur", "table",
+             lambda spark, target, names: replace_table(spark, target, ledger_monthly_eur_frame(
+                 spark.table(names["postings_latest"]), t.branches, spark.table(names["fx_rates"]))),
+             reads=["postings_latest", "fx_rates"], description="Monthly totals per region in euros."),
+        Step("open_accounts", "view", "SELECT * FROM {account_history} WHERE valid_to IS NULL",
+             description="The version of each account that is valid now."),
+        Step("accepted_status", "test",
+             lambda spark, _, names: checks.count_accepted_values(spark.table(names["open_accounts"]), "status",
+                                                                  ACCOUNT_STATUSES),
+             reads=["open_accounts"]),
+        Step("branch_accounts", "table",
+             "SELECT branch_code, count(*) AS n_accounts FROM {open_accounts} GROUP BY branch_code",
+             header=["SET spark.sql.ansi.enabled = true"], description="Accounts of each branch."),
+    ]
+
+
+def project_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build and test the whole ledger warehouse; what depends on a failed test is skipped."""
+    report = build_project(spark, warehouse_steps(Tables(spark, root)), {}, unique_name("tw_project"))
+    return report.select("node_name", "kind", "status", "n_rows")

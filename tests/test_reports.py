@@ -1,6 +1,6 @@
 import pytest
 
-from tablewright.plans import accounts, data_tests, ledger
+from tablewright.plans import accounts, data_tests, ledger, monitoring
 
 from .compare import assert_same
 
@@ -17,6 +17,9 @@ CASES = [
     (ledger.dormant_accounts, ledger.DORMANT_ACCOUNTS_SQL),
     (ledger.late_postings_report, ledger.LATE_POSTINGS_REPORT_SQL),
     (ledger.postings_redeliveries, ledger.POSTINGS_REDELIVERIES_SQL),
+    (ledger.ledger_monthly_eur, ledger.LEDGER_MONTHLY_EUR_SQL),
+    (monitoring.source_freshness, monitoring.SOURCE_FRESHNESS_SQL),
+    (accounts.snapshot_check_deletes_report, accounts.SNAPSHOT_CHECK_DELETES_REPORT_SQL),
     (accounts.account_change_log, accounts.ACCOUNT_CHANGE_LOG_SQL),
     (accounts.snapshot_stale_stamps, accounts.SNAPSHOT_STALE_STAMPS_SQL),
     (accounts.extract_run_summary, accounts.EXTRACT_RUN_SUMMARY_SQL),
