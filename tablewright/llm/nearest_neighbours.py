@@ -4,8 +4,9 @@ Each table projects the vectors onto a few random directions and cuts every
 projection into intervals; a bucket is one interval of each. A query visits
 buckets in the order of their estimated success: the chance that a neighbour
 at the usual distance falls there. It stops once the visited buckets hold a
-neighbour with the chance asked for. Candidates of all tables are scored
-exactly.
+neighbour with the chance asked for. The likeliest buckets come first; what they
+hold sets a score that a vector of the later ones must beat to be a candidate at all.
+Candidates of all tables are scored exactly.
 """
 
 from __future__ import annotations
@@ -28,6 +29,12 @@ from tablewright.sources.tables import read_table
 CALIBRATION_QUERIES = 64
 #: Vectors that a bucket should hold; sets the number of directions of a table.
 BUCKET_ROWS = 2048
+#: Buckets that a query visits first; each later round visits this many times as many.
+FIRST_VISITS, MORE_VISITS = 2, 3
+#: Queries whose visits one task works out.
+TASK_QUERIES = 256
+#: Digits in which scores are compared while searching: sums may differ in the last bits.
+SCORE_DIGITS = 12
 
 _erf = np.vectorize(math.erf, otypes=[float])
 
@@ -47,8 +54,8 @@ def lifted(x: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([x, rest])
 
 
-def visits(position: np.ndarray, reach: float, chance: float) -> list[tuple[int, ...]]:
-    """Buckets (interval numbers) to visit around ``position``, best first.
+def visits(position: np.ndarray, reach: float, chance: float) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets (interval numbers) to visit around ``position``, best first, with their chances.
 
     ``position`` and ``reach``, the spread of a neighbour's projection, are in
     interval widths.
@@ -64,7 +71,7 @@ def visits(position: np.ndarray, reach: float, chance: float) -> list[tuple[int,
     order = np.argsort(-joint, axis=None, kind="stable")
     enough = int(np.searchsorted(np.cumsum(joint.ravel()[order]), chance)) + 1
     cells = np.stack(np.unravel_index(order[:enough], joint.shape), 1) - span
-    return (cells + np.floor(position).astype(int)).tolist()
+    return cells + np.floor(position).astype(int), joint.ravel()[order[:enough]]
 
 
 def cell_codes(cells: np.ndarray, table: int) -> np.ndarray:
@@ -119,11 +126,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str, vect
     distinct = cut(rows.groupBy("node").agg(
         F.slice(F.sort_array(F.collect_list("id")), 1, k + 1).alias("ids"),
         F.first("vector").alias("vector"))
+        # The smallest id stands for a vector, so that ties between vectors go by id.
+        .withColumn("node", F.get("ids", F.lit(0)))
         .withColumn("norm", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)))
         .withColumn("width", F.size("vector")))
     wanted = cut(prepared(queries).withColumn("width", F.size("vector")))
     shapes = (distinct.groupBy("width").agg(F.count("*").alias("n"), F.max("norm").alias("longest"))
-              .join(wanted.select("width").distinct(), "width", "left_semi").orderBy("width").collect())
+              .join(wanted.groupBy("width").agg(F.count("*").alias("n_asked")), "width").orderBy("width").collect())
     empty = "query_id long, rank int, vec_id long, score double"
     if not shapes:
         return vectors.sparkSession.createDataFrame([], empty)
@@ -151,7 +160,8 @@ def _closest(distinct: DataFrame, asked: DataFrame, shape: Row, k: int, tables:
              seed: int) -> DataFrame:
     """``asked, node, score`` of the ``k + 1`` closest vectors, all of one length.
 
-    ``shape`` has that length (``width``), their number ``n`` and the ``longest`` norm.
+    ``shape`` has that length (``width``), their number ``n``, the ``longest`` norm and the
+    number of queries, ``n_asked``.
     """
     width, longest = shape["width"], shape["longest"]
     distance = _usual_distance(distinct, asked, longest, k)
@@ -179,16 +189,15 @@ def _closest(distinct: DataFrame, asked: DataFrame, shape: Row, k: int, tables:
                 # The query has the neighbours' length too: only its direction counts.
                 size = np.linalg.norm(x, axis=1, keepdims=True)
                 place = positions(np.column_stack([x * (longest / size), np.zeros(len(x))]))
-                packed = as_binary(x)
                 for row in range(len(x)):
-                    codes = [cell_codes(np.array(visits(place[row, t * hashes:(t + 1) * hashes],
-                                                        distance / interval, per_table)), t)
+                    found = [visits(place[row, t * hashes:(t + 1) * hashes], distance / interval, per_table)
                              for t in range(tables)]
-                    codes = np.concatenate(codes)
+                    codes = np.concatenate([cell_codes(cells, t) for t, (cells, _) in enumerate(found)])
+                    order = np.argsort(np.argsort(-np.concatenate([chances for _, chances in found]), kind="stable"))
                     same = pa.array(np.full(len(codes), row))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(codes), batch["node"].take(pa.array(at)).take(same),
-                         packed.take(same)], ["cell", "node", "values"])
+                        [pa.array(codes), batch["node"].take(pa.array(at)).take(same), pa.array(order)],
+                        ["cell", "node", "place"])
 
     layout = "cell long, node long, values binary"
     points = distinct.mapInArrow(stored, layout)
@@ -196,8 +205,12 @@ def _closest(distinct: DataFrame, asked: DataFrame, shape: Row, k: int, tables:
     sizes = cut(points.groupBy("cell").agg(F.count("*").alias("n"))
                 .select("cell", F.ceil(F.col("n") / (4 * BUCKET_ROWS)).cast("int").alias("parts")))
     points = points.join(sizes, "cell").withColumn("part", F.pmod(F.hash("node"), F.col("parts")))
-    probes = (asked.mapInArrow(probing, layout).join(sizes, "cell")
-              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    # Few bytes, but much work: dealt by number.
+    tasks = math.ceil(shape["n_asked"] / TASK_QUERIES)
+    probes = cut(asked.repartition(tasks, "node").mapInArrow(probing, "cell long, node long, place long")
+                 .join(sizes, "cell")
+                 .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    digits = SCORE_DIGITS - math.ceil(math.log10(longest) * 2)
 
     def scored(left: pa.Table, right: pa.Table) -> pa.Table:
         found = {"asked": [], "node": [], "score": []}
@@ -205,16 +218,19 @@ def _closest(distinct: DataFrame, asked: DataFrame, shape: Row, k: int, tables:
             ids, x = right["node"].to_numpy(), binary_rows(right["values"], "<f8")
             for start in range(0, left.num_rows, 256):
                 part = left.slice(start, 256)
-                scores = binary_rows(part["values"], "<f8") @ x.T
-                at = largest(scores, ids, k + 1)
+                scores = np.round(binary_rows(part["values"], "<f8") @ x.T, digits)
+                if "least" in part.column_names:
+                    # Only what comes before the last one found so far.
+                    least, last = (part[c].to_numpy()[:, None] for c in ("least", "last"))
+                    scores[(scores < least) | ((scores == least) & (ids >= last))] = -np.inf
+                at = [a[row[a] > -np.inf] for a, row in zip(largest(scores, ids, k + 1), scores)]
                 found["asked"].append(np.repeat(part["node"].to_numpy(), [len(a) for a in at]))
                 found["node"].append(ids[np.concatenate(at)])
                 found["score"].append(np.concatenate([s[a] for s, a in zip(scores, at)]))
         kinds = {"asked": np.int64, "node": np.int64, "score": np.float64}
         return pa.table({c: np.concatenate([np.empty(0, kinds[c]), *v]) for c, v in found.items()})
 
-    candidates = (probes.groupBy("cell", "part").cogroup(points.groupBy("cell", "part"))
-                  .applyInArrow(scored, "asked long, node long, score double"))
+    scores_layout = "asked long, node long, score double"
 
     def closest(candidates: DataFrame) -> DataFrame:
         # Both tables may find a vector, with sums that differ in their last bits.
@@ -229,7 +245,22 @@ def _closest(distinct: DataFrame, asked: DataFrame, shape: Row, k: int, tables:
                 yield pa.RecordBatch.from_arrays([batch["node"].take(pa.array(at)), as_binary(x)],
                                                  ["node", "values"])
 
-    best = cut(closest(candidates))
+    visited, visits_now, best = 0, FIRST_VISITS, None
+    points, questions = cut(points), asked.mapInArrow(packed, "node long, values binary")
+    last_place = probes.agg(F.max("place")).first()[0]
+    while best is None or visited <= (last_place or 0):
+        now = probes.where(F.col("place").between(visited, visited + visits_now - 1)).join(questions, "node")
+        if best is not None:
+            # The score of the last of k + 1; without so many, anything counts.
+            bounds = (best.groupBy(F.col("asked").alias("node")).agg(
+                F.count("*").alias("n"), F.min(F.struct("score", (-F.col("node")).alias("node"))).alias("worst"))
+                .where(F.col("n") > k).select("node", F.col("worst.score").alias("least"),
+                                              (-F.col("worst.node")).alias("last")))
+            now = now.join(bounds, "node", "left").fillna({"least": -1e308, "last": 0})
+        found = (now.groupBy("cell", "part").cogroup(points.groupBy("cell", "part"))
+                 .applyInArrow(scored, scores_layout))
+        best = cut(closest(found if best is None else best.unionByName(found)))
+        visited, visits_now = visited + visits_now, visits_now * MORE_VISITS
     filled = best.groupBy(F.col("asked").alias("node")).count().where(F.col("count") > k)
     short = cut(asked.join(filled, "node", "left_anti"))
     if n_short := short.count():
@@ -242,7 +273,7 @@ def _closest(distinct: DataFrame, asked: DataFrame, shape: Row, k: int, tables:
                  .withColumn("cell", F.pmod(F.hash("node"), F.lit(blocks)))
                  .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
         compared = (short.groupBy("cell", "part").cogroup(every.groupBy("cell", "part"))
-                    .applyInArrow(scored, "asked long, node long, score double"))
+                    .applyInArrow(scored, scores_layout))
         best = closest(best.unionByName(compared))
     return best
 

@@ -35,6 +35,17 @@ def test_neighbours_reach_the_wanted_recall(spark):
     assert nearest_neighbours(empty, empty, "vec_id", "embedding").count() == 0
 
 
+def test_equally_near_vectors_rank_by_id(spark):
+    # All but the query have the same inner product with it, in several lengths of buckets.
+    rng = np.random.default_rng(7)
+    signs = rng.choice([-1.0, 1.0], (400, 15))
+    table = spark.createDataFrame([(0, [1.0] + [0.0] * 15)] + [
+        (i + 1, [1.0, *v]) for i, v in enumerate(signs.tolist())], SCHEMA)
+    found = nearest_neighbours(table, table.where("vec_id = 0"), "vec_id", "embedding", chance=0.999).collect()
+    assert [(r.rank, r.vec_id, r.score) for r in sorted(found, key=lambda r: r.rank)] == [
+        (i, i, 1.0) for i in range(1, 21)]
+
+
 def test_isolated_queries_get_all_their_neighbours(spark):
     # Opposite vectors lie in buckets that hardly any query visits.
     x = np.concatenate([np.eye(16), -np.eye(16)])[:21]
