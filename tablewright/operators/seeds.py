@@ -15,6 +15,8 @@ loads and its bad lines are kept with a reason:
 from __future__ import annotations
 
 import logging
+import re
+import zlib
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -122,8 +124,19 @@ def loaded_records(lines: DataFrame, types: TypeSpec, topic_name: str,
     return recs.select("file_name", F.col("line_no").cast("int").alias("line_no"), *cols)
 
 
+def table_name(seed: str) -> str:
+    """The name that a seed's table has: Spark takes letters, digits and underscores only.
+
+    A name with other characters gets underscores for them and a checksum, which
+    keeps it apart from similar ones.
+    """
+    if re.fullmatch(r"\w+", seed, re.ASCII):
+        return seed
+    return f"{re.sub(r'\W', '_', seed, flags=re.ASCII)}_{zlib.crc32(seed.encode()):08x}"
+
+
 def write_seed_tables(spark: SparkSession, lines: DataFrame, types: TypeSpec, schema: str) -> DataFrame:
-    """Write one table per cleanly loading file, named after it; returns the file outcomes.
+    """Write one table per cleanly loading file, named after it (see ``table_name``); returns the file outcomes.
 
     The lines are parsed and checked once into a staging table partitioned by
     file, so each seed table's write reads only its own file's partition. A
@@ -146,7 +159,7 @@ def write_seed_tables(spark: SparkSession, lines: DataFrame, types: TypeSpec, sc
             cols = [(convert(field(c), declared[c]) if c in declared else field(c)).alias(c)
                     for c in row["header"]]
             recs = checked.where(F.col("file_name") == row["file_name"]).select(*cols)
-            replace_table(spark, RelationName(schema, row["seed_name"]), recs)
+            replace_table(spark, RelationName(schema, table_name(row["seed_name"])), recs)
     finally:
         drop_relation(spark, staged)
     return spark.createDataFrame(files, outcomes.schema).select(

@@ -1,6 +1,10 @@
 import pytest
 
+from tablewright.operators.relations import create_schema
+from tablewright.operators.seeds import table_name, write_seed_tables
 from tablewright.plans import seeds
+from tablewright.plans.seeds import SEED_TYPES
+from tablewright.session import unique_name
 from tablewright.sources.tables import Tables
 
 from .compare import assert_same
@@ -99,3 +103,18 @@ def test_seed_tables_are_written_and_replaced(spark, root_mid):
                     assert dict(table.dtypes)["rate_date"] == "date"
                     assert dict(table.dtypes)["rate_to_eur"] == "decimal(12,6)"
     assert relation_type(spark, RelationName(schema, "tmp__seed_lines")) is None
+
+
+def test_a_file_name_that_spark_refuses_stops_no_file(spark):
+    # Made-up files: one with a hyphen in its name, one without a declared column, one plain.
+    lines = spark.createDataFrame(
+        [(f, i + 1, line) for f, text in {"u/fx-rates_1.csv": "a,b\n1,2", "u/holidays_1.csv": "country\nNO",
+                                          "u/codes_1.csv": "code\nx"}.items() for i, line in enumerate(text.split("\n"))],
+        "file_name string, line_no int, line string")
+    schema = unique_name("seed_names")
+    create_schema(spark, schema)
+    outcomes = write_seed_tables(spark, lines, SEED_TYPES, schema)
+    assert {r.seed_name: r.loaded for r in outcomes.collect()} == {
+        "fx-rates_1": True, "holidays_1": True, "codes_1": True}
+    assert [tuple(r) for r in spark.table(f"{schema}.{table_name('fx-rates_1')}").collect()] == [("1", "2")]
+    assert spark.table(f"{schema}.holidays_1").count() == spark.table(f"{schema}.codes_1").count() == 1
