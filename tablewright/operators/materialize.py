@@ -208,11 +208,14 @@ def recover(spark: SparkSession, target: str | RelationName) -> None:
 
 
 def stage_partitions(spark: SparkSession, target: RelationName, rows: DataFrame, partition_col: str,
-                     touched: list, properties: dict[str, str]) -> RelationName:
+                     touched: list, properties: dict[str, str],
+                     files: tuple[str, int] | None = None) -> RelationName:
     """Store the whole new contents of the ``touched`` partitions beside the target.
 
     Once complete, the stage says what publishing it takes: which touched
     partitions are left without rows, and the properties that the target gets.
+    ``files`` names a further column of ``rows`` with the number, from 0, of the file
+    that is to hold the row, and says how many files there are.
     """
     staged = create_table_as(spark, staging_name(target, unique_name("partitions")), rows,
                              partition_by=[partition_col])
@@ -220,7 +223,8 @@ def stage_partitions(spark: SparkSession, target: RelationName, rows: DataFrame,
               .distinct().collect()}
     values = spark.createDataFrame([(v,) for v in touched], rows.select(partition_col).schema)
     texts = [r[0] for r in values.select(F.col(partition_col).cast("string")).collect()]
-    todo = {"column": partition_col, "emptied": [t for t in texts if t not in filled], "properties": properties}
+    todo = {"column": partition_col, "emptied": [t for t in texts if t not in filled], "properties": properties,
+            "files": files}
     set_properties(spark, staged, {PUBLISH_PROPERTY: json.dumps(todo)})
     return staged
 
@@ -233,12 +237,15 @@ def publish_partitions(spark: SparkSession, staged: RelationName, target: Relati
     doing the same again.
     """
     todo = json.loads(table_properties(spark, staged)[PUBLISH_PROPERTY])
+    rows = spark.table(staged.quoted)
+    if todo.get("files"):
+        file_col, n_files = todo["files"]
+        rows = rows.repartitionById(n_files, F.col(file_col))
     mode = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(mode)
     spark.conf.set(mode, "dynamic")
     try:
-        (spark.table(staged.quoted).select(*spark.table(target.quoted).columns)
-         .write.insertInto(target.quoted, overwrite=True))
+        rows.select(*spark.table(target.quoted).columns).write.insertInto(target.quoted, overwrite=True)
     finally:
         spark.conf.set(mode, previous)
     for value in todo["emptied"]:

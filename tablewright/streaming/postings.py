@@ -21,7 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ..functions.timestamps import ntz_lit
 from ..functions.versions import first_per_key
@@ -193,21 +193,8 @@ def _pick_first(rows: list[tuple], fields: list[str], order: Sequence[tuple[str,
     return rows[0]
 
 
-def first_seen_stream(spark: SparkSession, stream: DataFrame, output_path: str, checkpoint: str, *,
-                      key: str, order: Sequence[tuple[str, bool, bool]],
-                      state_partitions: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
-    """Pass each key on once, keeping the seen keys in Spark's state store.
-
-    Rows are grouped by key per trigger; a key seen in an earlier trigger
-    passes nothing, a new key passes its first row under ``order`` and is
-    marked seen. The state is checkpointed with the stream's progress and
-    the Parquet file sink commits each trigger's files exactly once, so a
-    restart neither repeats nor loses rows. Only the key and a flag are kept
-    as state, so state grows with the number of keys, never with row width.
-    ``state_partitions`` sets how many partitions hold the state; it is fixed
-    when the query first starts and kept in its checkpoint.
-    """
+def _first_seen(stream: DataFrame, key: str, order: Sequence[tuple[str, bool, bool]]) -> DataFrame:
+    """The stream's first row of each key under ``order``, once; seen keys are kept as state."""
     import pandas as pd
     from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -228,9 +215,11 @@ def first_seen_stream(spark: SparkSession, stream: DataFrame, output_path: str,
     passed = exact.groupBy(key).applyInPandasWithState(
         pick, outputStructType=exact.schema, stateStructType="seen boolean",
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    passed = passed.withColumns({c: F.col(c).cast("long") for c in whole})
-    writer = (passed.writeStream.format("parquet").option("path", output_path)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    return passed.withColumns({c: F.col(c).cast("long") for c in whole})
+
+
+def _start_with_state(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None,
+                      available_now: bool) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     if state_partitions is None:
         return writer.start()
@@ -240,3 +229,57 @@ def first_seen_stream(spark: SparkSession, stream: DataFrame, output_path: str,
         return writer.start()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def first_seen_stream(spark: SparkSession, stream: DataFrame, output_path: str, checkpoint: str, *,
+                      key: str, order: Sequence[tuple[str, bool, bool]],
+                      state_partitions: int | None = None,
+                      available_now: bool = True) -> StreamingQuery:
+    """Pass each key on once, keeping the seen keys in Spark's state store.
+
+    Rows are grouped by key per trigger; a key seen in an earlier trigger
+    passes nothing, a new key passes its first row under ``order`` and is
+    marked seen. The state is checkpointed with the stream's progress and
+    the Parquet file sink commits each trigger's files exactly once, so a
+    restart neither repeats nor loses rows. Only the key and a flag are kept
+    as state, so state grows with the number of keys, never with row width.
+    ``state_partitions`` sets how many partitions hold the state; it is fixed
+    when the query first starts and kept in its checkpoint.
+    """
+    writer = (_first_seen(stream, key, order).writeStream.format("parquet").option("path", output_path)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    return _start_with_state(spark, writer, state_partitions, available_now)
+
+
+def first_seen_table_stream(spark: SparkSession, stream: DataFrame, target: RelationName, checkpoint: str, *,
+                            key: str, order: Sequence[tuple[str, bool, bool]], partition_col: str,
+                            state_partitions: int | None = None,
+                            available_now: bool = True) -> StreamingQuery:
+    """``first_seen_stream`` into a catalog table, whose small files can be merged.
+
+    A file sink's own list of files forbids that. Every trigger appends files to the
+    partitions that it has rows for; ``operators.compaction`` merges them while the
+    stream is stopped. A trigger that had appended rows but stopped before its
+    progress was stored comes again as the first one of the next run, which
+    therefore leaves out keys that the table holds. Streams write in a session of their
+    own, so one that has read the table before must refresh it.
+    """
+    resumed = True
+
+    def each(batch: DataFrame, epoch: int) -> None:
+        nonlocal resumed
+        session = batch.sparkSession
+        recover(session, target)
+        if relation_type(session, target) is None:
+            replace_table(session, target, batch, partition_by=[partition_col])
+        else:
+            stored = session.table(target.quoted)
+            if resumed:
+                held = stored.select(F.col(key).alias("_held"))
+                batch = batch.join(held, F.col(key).eqNullSafe(F.col("_held")), "left_anti")
+            batch.select(*stored.columns).write.insertInto(target.quoted)
+        resumed = False
+
+    writer = (_first_seen(stream, key, order).writeStream.foreachBatch(each)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    return _start_with_state(spark, writer, state_partitions, available_now)
