@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .materialize import publish_partitions, recover, stage_partitions
+from .materialize import in_partitions, publish_partitions, recover, stage_partitions
 from .relations import RelationError, RelationName, partition_columns
 
 FILE_BYTES = 128 * 1024 * 1024
@@ -50,11 +50,8 @@ def merge_files(spark: SparkSession, target: RelationName, partition_col: str, w
     part_type = stored.schema[partition_col].dataType.simpleString()
     # One row per partition.
     files = F.broadcast(spark.createDataFrame(plan, f"_partition {part_type}, _first int, _files int"))
-    touched = F.col(partition_col).isin([v for v in wanted if v is not None])
-    if None in wanted:
-        touched = touched | F.col(partition_col).isNull()
     place = F.pmod(F.xxhash64("_path", "_row"), F.col("_files"))
-    rows = (stored.where(touched)
+    rows = (stored.where(in_partitions(partition_col, list(wanted)))
             .select(*stored.columns, F.col("_metadata.file_path").alias("_path"),
                     F.col("_metadata.row_index").alias("_row"))
             .join(files, F.col(partition_col).eqNullSafe(F.col("_partition")))

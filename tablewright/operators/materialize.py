@@ -207,6 +207,12 @@ def recover(spark: SparkSession, target: str | RelationName) -> None:
         drop_relation(spark, bak)
 
 
+def in_partitions(partition_col: str, values: list) -> Column:
+    """Whether a row lies in one of the partitions, of which NULL may be one."""
+    inside = F.col(partition_col).isin([v for v in values if v is not None])
+    return inside | F.col(partition_col).isNull() if None in values else inside
+
+
 def stage_partitions(spark: SparkSession, target: RelationName, rows: DataFrame, partition_col: str,
                      touched: list, properties: dict[str, str],
                      files: tuple[str, int] | None = None) -> RelationName:
