@@ -58,6 +58,12 @@ def unframed(data: bytes, at: int) -> bytes:
     return content
 
 
+def records_uri(stored: DataFrame, name: str) -> str:
+    """Where the record files beside the table ``name`` are, with the file system that
+    Spark takes for a folder that names none: the cluster's default."""
+    return stored.inputFiles()[0].rsplit(f"/{name}/", 1)[0] + "/records"
+
+
 def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                   id_col: str = "doc_id", text_col: str = "text") -> None:
     """Write each document's ids, followed by ``end_id``, in the order of their ids.
@@ -67,11 +73,15 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     id comes first; rows with one id follow each other. Files of a task that was
     lost are never in the index.
     """
+    spark = docs.sparkSession
+    spark.range(0, 1, 1, 1).write.parquet(f"{folder}/place")
+    records = records_uri(spark.read.parquet(f"{folder}/place"), "place")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(tokenizer)
         kind = "<u2" if max(coder.full.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         end = np.array([end_id], "<u4").tobytes()
-        store, path = fs.FileSystem.from_uri(f"{folder}/records")
+        store, path = fs.FileSystem.from_uri(records)
         store.create_dir(path)
         name = f"{uuid.uuid4().hex}.tokens"
         at, start = len(FILE_MARKS[kind]), 0
@@ -108,9 +118,10 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     documents before it. Raises DamagedRecord if a checksum doesn't fit.
     """
     index = spark.read.parquet(f"{folder}/index")
+    records = records_uri(index, "index")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(f"{folder}/records")
+        store, path = fs.FileSystem.from_uri(records)
         name = source = None
         for batch in batches:
             files, offsets = batch["file"].to_pylist(), batch["offset"].to_pylist()
@@ -144,7 +155,6 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 def document_records(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the stored documents as token records and describe what is read back."""
     folder = scratch_dir(spark, "records")
-    folder = folder if ":" in folder else f"file://{folder}"
     write_records(read_table(spark, data_dir, "documents"), folder,
                   tokenizer_json("word_bpe_49k.json", tokenizer_dir), end_id=2)
     return read_records(spark, folder).select(

@@ -131,7 +131,8 @@ def test_encoder_agrees_with_the_library(tokenizer):
 
 
 def test_records_round_trip_and_damage(spark, odd, tokenizer):
-    folder = "file://" + scratch_dir(spark, "records").removeprefix("file:")
+    # Without a file system in its name the folder is in the default one, as for Spark's tables.
+    folder = scratch_dir(spark, "records").removeprefix("file:")
     token_records.write_records(odd, folder, tokenizer, end_id=2)
     rows = sorted(token_records.read_records(spark, folder).collect(), key=lambda r: r.start)
     whole = Tokenizer.from_str(tokenizer)
@@ -150,6 +151,24 @@ def test_records_round_trip_and_damage(spark, odd, tokenizer):
         token_records.unframed(bytes(record), 0)
 
 
+def test_no_records(spark, odd, tokenizer):
+    folder = scratch_dir(spark, "records")
+    token_records.write_records(odd.where("false"), folder, tokenizer, end_id=2)
+    assert token_records.read_records(spark, folder).collect() == []
+
+
+def test_pipeline_stages_keep_columns_named_like_their_own(spark):
+    names = ["score", "lang_pred", "row_number", "copies", "copy", "n_lines", "n_dropped", "kept", "size", "further_1"]
+    docs = spark.createDataFrame(
+        [(*[f"{name} {i}" for name in names], i, text, None, "s", len(text)) for i, text in enumerate(base_texts(6))],
+        ", ".join(f"{name} string" for name in names) + ", doc_id long, text string, lang string, source string, n_chars long")
+    rows = sorted(docs.collect())
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        found = stage(spark, docs, "")
+        assert found.schema.names == docs.schema.names
+        assert sorted(found.collect()) == rows
+
+
 def test_packing_is_gapless_and_near_its_bound(spark, odd, tokenizer):
     rows = packing.pack_documents(odd, tokenizer, capacity=64).collect()
     by_sequence = {}
