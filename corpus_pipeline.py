@@ -22,6 +22,15 @@ from tablewright.sources.tables import read_table
 LEAST_EXPLAINED = 0.2
 
 
+#: The columns that the stages work with.
+WORKED_ON = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with all further columns renamed, as a stage may use their names itself."""
+    return docs.toDF(*(c if c in WORKED_ON else f"further_{i}" for i, c in enumerate(docs.columns)))
+
+
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows with a number of their own: ids may repeat or be missing.
 
@@ -39,25 +48,27 @@ def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Without any labelled document no language is known, and all texts with
     letters stay.
     """
-    model = fit_languages(docs)
-    named = name_languages(docs, model)
+    rows = _apart(docs)
+    model = fit_languages(rows)
+    named = name_languages(rows, model)
     known = F.col("score") >= LEAST_EXPLAINED if model.languages else F.col("text").rlike(r"\p{L}")
     return named.where(known & ((F.col("lang_pred") != UNDETERMINED) | F.lit(not model.languages))) \
-        .select(docs.columns)
+        .select(rows.columns).toDF(*docs.columns)
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines of 20 characters or more that three or more documents share,
     but for one document. ``n_chars`` follows the text."""
-    return (drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
-            .select(docs.columns))
+    rows = _apart(docs)
+    return (drop_repeated_lines(rows).withColumn("n_chars", F.length("text").cast("long"))
+            .select(rows.columns).toDF(*docs.columns))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicate texts."""
-    rows = _numbered(spark, docs)
+    rows = _numbered(spark, _apart(docs))
     kept = near_duplicate_texts(rows, "row_number").where("kept").select("row_number")
-    return rows.join(kept, "row_number", "left_semi").select(docs.columns)
+    return rows.join(kept, "row_number", "left_semi").drop("row_number").toDF(*docs.columns)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,11 +76,11 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Texts without words add nothing to a source and are left out.
     """
-    rows = _numbered(spark, docs)
+    rows = _numbered(spark, _apart(docs))
     taken = mix_sources(rows, "row_number").where("taken > 0").select("row_number", "copies")
     return (rows.join(taken, "row_number")
             .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-            .select(docs.columns))
+            .drop("row_number", "copies", "copy").toDF(*docs.columns))
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
