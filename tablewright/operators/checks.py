@@ -4,7 +4,7 @@ Counting forms (``*_failures``) pre-aggregate before any join, so one key that
 holds a large share of the rows is combined map-side and never lands whole in
 one task. Joins against a parent key set let adaptive execution decide at run
 time: a key set under the broadcast threshold is broadcast, a larger one is
-shuffled, and skewed child partitions are split.
+shuffled, with the child rows of each key dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.membership import with_membership
+
 
 def not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows where the column is NULL, all columns, repeats kept."""
@@ -45,9 +47,8 @@ def _parent_keys(parent: DataFrame, field: str) -> DataFrame:
 
 def relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL key equals no parent key, repeats kept."""
-    keys = _parent_keys(parent, field)
-    return (child.where(F.col(column).isNotNull())
-            .join(keys, F.col(column) == F.col("_parent_key"), "left_anti"))
+    keyed = child.where(F.col(column).isNotNull())
+    return with_membership(keyed, column, parent.select(field), "_has_parent").where("NOT _has_parent").drop("_has_parent")
 
 
 # ------------------------------------------------------------ failure counts
