@@ -15,6 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.membership import with_membership
 from ..operators import checks
 from ..operators.materialize import create_table_as
 from ..operators.relations import RelationName, create_schema
@@ -143,19 +144,14 @@ WHERE p.entry_type IS NOT NULL
 
 def failure_reasons(postings: DataFrame, accounts: DataFrame, branches: DataFrame) -> DataFrame:
     """Postings with ``reasons``: the row tests each row fails (empty when it passes)."""
-    acct = accounts.select(F.col("account_id").alias("_acct")).where(
-        F.col("_acct").isNotNull()).distinct().withColumn("_acct_ok", F.lit(True))
-    br = branches.select(F.col("branch_code").alias("_br")).where(
-        F.col("_br").isNotNull()).distinct().withColumn("_br_ok", F.lit(True))
-    flagged = (postings
-               .join(acct, F.col("account_id") == F.col("_acct"), "left")
-               .join(br, F.col("branch_code") == F.col("_br"), "left"))
+    flagged = with_membership(postings, "account_id", accounts.select("account_id"), "_acct_ok")
+    flagged = with_membership(flagged, "branch_code", branches.select("branch_code"), "_br_ok")
     reasons = F.filter(F.array(
         F.when(F.col("entry_type").isNull(), F.lit("null_type")),
         F.when(F.col("entry_type").isNotNull() & ~F.col("entry_type").isin(ENTRY_TYPES),
                F.lit("bad_type")),
-        F.when(F.col("account_id").isNotNull() & F.col("_acct_ok").isNull(), F.lit("orphan_account")),
-        F.when(F.col("branch_code").isNotNull() & F.col("_br_ok").isNull(), F.lit("orphan_branch")),
+        F.when(F.col("account_id").isNotNull() & ~F.col("_acct_ok"), F.lit("orphan_account")),
+        F.when(F.col("branch_code").isNotNull() & ~F.col("_br_ok"), F.lit("orphan_branch")),
     ), lambda r: r.isNotNull())
     return flagged.select(*[F.col(c) for c in postings.columns], reasons.alias("reasons"))
 
