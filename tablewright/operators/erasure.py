@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.membership import with_membership
 from .materialize import in_partitions, publish_partitions, recover, replace_table, stage_partitions, staging_name
 from .relations import RelationName, partition_columns
 
@@ -14,16 +15,17 @@ from .relations import RelationName, partition_columns
 def _erase_in(spark: SparkSession, table: RelationName, people: DataFrame, key: str, columns: list[str]) -> int:
     stored = spark.table(table.quoted)
     parts = partition_columns(spark, table)
-    theirs = F.col(key) == F.col("_person")
     says = reduce(Column.__or__, [F.col(c).isNotNull() for c in columns])
-    found = stored.where(says).join(people, theirs, "left_semi").groupBy(*parts).count().collect()
+    telling = stored.where(says).select(key, *[p for p in parts if p != key])
+    found = (telling.groupBy(*telling.columns).count().join(people, F.col(key) == F.col("_person"), "left_semi")
+             .groupBy(*parts).agg(F.sum("count").alias("count")).where("count > 0").collect())
     erased = sum(row["count"] for row in found)
     if not erased:
         return 0
 
     def without(rows: DataFrame) -> DataFrame:
-        return rows.join(people, theirs, "left").select(*[
-            F.when(F.col("_person").isNull(), F.col(c)).alias(c) if c in columns else F.col(c) for c in stored.columns])
+        return with_membership(rows, key, people, "_theirs").select(*[
+            F.when(~F.col("_theirs"), F.col(c)).alias(c) if c in columns else F.col(c) for c in stored.columns])
 
     if len(parts) == 1:
         touched = [row[0] for row in found]
