@@ -158,3 +158,30 @@ def test_retype_fails_on_a_bad_value_without_ansi_mode(spark, target):
     evolve.retype_column(spark, target, "n", "varchar(9)")
     types = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE {target.quoted}").collect()}
     assert types == {"id": "bigint", "code": "varchar(5)", "n": "varchar(9)"}
+
+
+def test_layers_hold_one_load_each_and_merge_after_a_stop(spark, target, monkeypatch):
+    def run(number, *rows):
+        incremental.merge_layers_run(spark, target, batch(spark, *rows), key="id", order=[F.col("value")], run=number)
+
+    monkeypatch.setattr(incremental, "MOST_LAYERS", 2)
+    run(1, (1, "b"), (1, "a"), (2, "x"), (None, "n"))
+    run(2, (1, "A"), (3, "c"))
+    run(1, (1, "older"))
+    run(2, (1, "repeated"))
+    expected = [(1, "A"), (2, "x"), (3, "c"), (None, "n")]
+    assert sorted(map(tuple, spark.table(target.quoted).collect()), key=repr) == expected
+    layers = incremental.layers_name(target)
+    assert spark.table(layers.quoted).count() == 5
+
+    # Imitates a stop after the merged layer was written and before the older ones were dropped.
+    spark.sql(f"CREATE TABLE {target.schema}.copy AS SELECT * FROM {layers.quoted}")
+    run(3, (3, "C"), (None, "N"))
+    assert incremental.stored_layers(spark, target) == [3]
+    materialize.overwrite_partitions(spark, layers, spark.table(f"{target.schema}.copy"))
+    assert incremental.stored_layers(spark, target) == [1, 2, 3]
+    expected = [(1, "A"), (2, "x"), (3, "C"), (None, "N")]
+    assert sorted(map(tuple, spark.table(target.quoted).collect()), key=repr) == expected
+    run(4, (4, "d"))
+    assert incremental.stored_layers(spark, target) == [4]
+    assert sorted(map(tuple, spark.table(target.quoted).collect()), key=repr) == [*expected[:3], (4, "d"), expected[3]]
