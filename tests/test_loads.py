@@ -1,6 +1,10 @@
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.plans import loads
+from tablewright.sources.tables import arranged_by
 
 from .compare import assert_same
 
@@ -15,3 +19,29 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_load_matches_sql(spark, root_small, job, sql):
     assert_same(job(spark, root_small), sql, root_small)
+
+
+def test_appends_open_only_the_loads_past_the_cursor(spark, monkeypatch):
+    day = [dt.datetime(2025, 1, d) for d in range(1, 6)]
+    # The second load also brings a late row, the third nothing new.
+    postings = spark.createDataFrame([(1, day[1]), (2, day[0]), (2, day[3]), (3, day[3]), (4, day[4])],
+                                     "batch_id long, booked_at timestamp_ntz")
+    opened, append = [], loads.append_run
+
+    def watched(spark, target, source, **options):
+        def rows_past(cursor):
+            opened.append(sorted({r.batch_id for r in source(cursor).collect()}))
+            return source(cursor)
+        return append(spark, target, rows_past, **options)
+
+    monkeypatch.setattr(loads, "append_run", watched)
+    target = loads.run_appends(spark, postings, loads._target(spark, "appended"))
+    assert opened == [[1], [2], [], [4]]
+    assert sorted(tuple(r) for r in spark.table(target.quoted).collect()) == [(1, day[1]), (2, day[3]), (4, day[4])]
+
+
+def test_tasks_share_the_rows_of_one_arranged_value(spark):
+    rows = spark.range(2_000_000).select(F.lit(1).alias("load"), F.xxhash64("id").alias("value"))
+    arranged = arranged_by(rows, "load").where("load = 1")
+    assert arranged.count() == 2_000_000
+    assert arranged.select(F.spark_partition_id()).distinct().count() > 1
