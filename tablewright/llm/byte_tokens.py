@@ -15,6 +15,8 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -42,8 +44,11 @@ SLICE_BYTES = 1 << 22
 DECODED_IDS = 1 << 16
 
 BYTES = [bytes([i]) for i in range(256)]
-NEITHER = False, False
-Item = tuple[tuple[bytes, ...], bytes]
+#: Characters whose kind was settled long ago: the first and last of each range.
+SETTLED = (0, 0x52F), (0x2000, 0x2064), (0x3000, 0x30FF), (0x4E00, 0x9FFF)
+#: Stands before the first token of a split.
+NOTHING = -1
+Item = tuple[tuple[int, ...], int]
 
 
 def rank_file(name: str, folder: str | None = None) -> bytes:
@@ -59,20 +64,27 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
 class Transducer:
     """Emits the tokens of one split, given byte by byte.
 
-    A state is a tuple of ``(path, part)``: a token that may be growing, and the
-    tokens before it, from the last one that was emitted (empty at the start).
+    A state is a tuple of ``(path, part)``: the number of the bytes of a token that may
+    be growing (0 for none yet), and the ids before it, from the last one that was emitted.
     """
 
-    START: tuple[Item, ...] = (((b"",), b""),)
+    START: tuple[Item, ...] = (((NOTHING,), 0),)
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.tokens = {rank: token for token, rank in ranks.items()}
         growing = {token[:i] for token in ranks for i in range(1, len(token))}
-        #: For the start of any token: whether it can grow, and whether it is a token itself.
-        self.kinds = {part: (part in growing, part in ranks) for part in growing.union(ranks)}
+        parts = [b"", *growing, *ranks.keys() - growing]
+        numbers = {part: number for number, part in enumerate(parts)}
+        #: The starts of tokens are numbered; those below this number can grow.
+        self.growing = len(growing) + 1
+        #: The id of each start that is a token itself.
+        self.whole = [ranks.get(part) for part in parts]
+        #: The number of a start by that of the one before its last byte, and this byte.
+        self.longer = {numbers[part[:-1]] << 8 | part[-1]: number for part, number in numbers.items() if part}
         #: Grows with the vocabulary alone.
         self.edges: dict[tuple[bytes, int], tuple[bytes, ...]] = {}
-        self.neighbours: dict[tuple[bytes, bytes], bool] = {}
+        self.neighbours: dict[tuple[int, int], bool] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -87,7 +99,7 @@ class Transducer:
 
     def _left(self, items: Iterable[Item]) -> tuple[int, ...]:
         """What is left to emit when the text ends here."""
-        return tuple([self.ranks[token] for path, part in items if not part for token in path[1:]])
+        return next(path[1:] for path, part in items if not part)
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes]:
         """The two tokens whose merge gives this one."""
@@ -128,23 +140,28 @@ class Transducer:
             else:
                 j += 1
 
-    def _read(self, items: Iterable[Item], byte: bytes) -> list[Item]:
-        """The items after one more byte."""
-        after, ended = [], False
-        for path, part in items:
-            part += byte
-            grows, whole = self.kinds.get(part, NEITHER)
-            if grows:
-                after.append((path, part))
-            # The bytes read so far have one right cut only.
-            if whole and not ended:
-                before = path[-1]
-                ended = self.neighbours.get((before, part))
-                if ended is None:
-                    ended = self.neighbours[before, part] = not before or self.follows(before, part)
-                if ended:
-                    after.append(((*path, part), b""))
-        return after
+    def _read(self, items: Iterable[Item], data: bytes) -> Iterable[Item]:
+        """The items after some more bytes."""
+        longer, whole, growing, neighbours = self.longer, self.whole, self.growing, self.neighbours
+        for byte in data:
+            after, ended = [], False
+            for path, part in items:
+                part = longer.get(part << 8 | byte)
+                if part is None:
+                    continue
+                if part < growing:
+                    after.append((path, part))
+                # The bytes read so far have one right cut only.
+                if not ended and (token := whole[part]) is not None:
+                    pair = path[-1], token
+                    ended = neighbours.get(pair)
+                    if ended is None:
+                        ended = neighbours[pair] = pair[0] == NOTHING or self.follows(
+                            self.tokens[pair[0]], self.tokens[token])
+                    if ended:
+                        after.append(((*path, token), 0))
+            items = after
+        return items
 
     def _reach(self, items: list[Item]) -> tuple[dict, tuple[int, ...]]:
         """The state of some items, and the ids on which all of them agree."""
@@ -154,7 +171,7 @@ class Transducer:
             certain += 1
         if certain:
             items = [(path[certain:], part) for path, part in items]
-        return self._state(tuple(items)), tuple([self.ranks[token] for token in first[1:certain + 1]])
+        return self._state(tuple(items)), first[1:certain + 1]
 
     def ids(self, data: bytes) -> list[int]:
         if data in self.ranks:
@@ -170,7 +187,8 @@ class Transducer:
                 if not step:
                     break
                 state, emitted = step
-                found += emitted
+                if emitted:
+                    found += emitted
                 at += 1
             else:
                 found += state[None]
@@ -178,16 +196,14 @@ class Transducer:
             if step is None:
                 # Most new steps never come again: the first time, only the fact is kept.
                 state[byte] = ()
-                items = state["items"]
-                for byte in data[at:at + UNRECORDED]:
-                    items = self._read(items, BYTES[byte])
+                items = self._read(state["items"], data[at:at + UNRECORDED])
                 at += UNRECORDED
                 if at >= len(data):
                     found += self._left(items)
                     return found
                 state, emitted = self._reach(items)
             else:
-                state[byte] = state, emitted = self._reach(self._read(state["items"], BYTES[byte]))
+                state[byte] = state, emitted = self._reach(self._read(state["items"], data[at:at + 1]))
                 at += 1
             found += emitted
 
@@ -205,17 +221,47 @@ def unknown_characters() -> str:
     return "".join(sorted(found))
 
 
+@cache
+def settled_split() -> re.Pattern:
+    """The split of settled characters. Their kinds are written out, which ``re`` matches fast."""
+    every = "".join(chr(i) for first, last in SETTLED for i in range(first, last + 1))
+    letters, digits, spaces = ("".join(map(re.escape, regex.findall(kind, every)))
+                               for kind in (r"\p{L}", r"\p{N}", r"\s"))
+    return re.compile(SPLIT.replace(r"[^\s\p{L}\p{N}]", f"[^{spaces}{letters}{digits}]")
+                      .replace(r"\p{L}", f"[{letters}]").replace(r"\p{N}", f"[{digits}]")
+                      .replace(r"\s", f"[{spaces}]").replace(r"\S", f"[^{spaces}]"))
+
+
+class SplitIds(dict[str, bytes]):
+    """The ids of splits, found when first asked for; those not met for long are forgotten."""
+
+    def __init__(self, transducer: Transducer):
+        super().__init__()
+        self.transducer = transducer
+        self.earlier: dict[str, bytes] = {}
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.earlier.get(part)
+        if ids is None:
+            found = self.transducer.ids(part.encode())
+            ids = struct.pack(f"<{len(found)}I", *found)
+        self[part] = ids
+        return ids
+
+    def shrink(self) -> None:
+        if len(self) > REMEMBERED_SPLITS:
+            self.earlier = dict(self)
+            self.clear()
+
+
 class ByteEncoder:
     """Turns texts into the ids of one vocabulary."""
 
     def __init__(self, content: bytes):
         self.transducer = Transducer(read_ranks(content))
-        self.split = regex.compile(SPLIT)
-        #: Characters whose kind was settled long ago.
-        self.settled = regex.compile(r"[\u0000-\u052F\u2000-\u2064\u3000-\u30FF\u4E00-\u9FFF]*")
-        #: The ids of splits; those not met for long drop out with the earlier ones.
-        self.known: dict[str, bytes] = {}
-        self.earlier: dict[str, bytes] = {}
+        self.split = settled_split()
+        self.settled = regex.compile("[" + "".join(rf"\u{a:04x}-\u{b:04x}" for a, b in SETTLED) + "]*")
+        self.known = SplitIds(self.transducer)
 
     @cache
     def _careful_split(self) -> regex.Pattern:
@@ -230,18 +276,8 @@ class ByteEncoder:
         if not text:
             return b""
         split = self.split if self.settled.fullmatch(text) else self._careful_split()
-        parts = split.findall(text)
-        try:
-            return b"".join(map(self.known.__getitem__, parts))
-        except KeyError:
-            if len(self.known) > REMEMBERED_SPLITS:
-                self.known, self.earlier = {}, self.known
-            for part in set(parts).difference(self.known):
-                ids = self.earlier.get(part)
-                if ids is None:
-                    ids = np.array(self.transducer.ids(part.encode()), "<u4").tobytes()
-                self.known[part] = ids
-            return b"".join(map(self.known.__getitem__, parts))
+        self.known.shrink()
+        return b"".join(map(self.known.__getitem__, split.findall(text)))
 
 
 class ByteDecoder:

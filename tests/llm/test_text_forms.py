@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -82,6 +83,26 @@ def test_splits_of_few_letters_and_of_rare_characters(ranks, monkeypatch):
             assert np.frombuffer(coder(text), "<u4").tolist() == library.encode_ordinary(text), text
 
 
+def test_settled_characters_split_like_all_others():
+    every = [chr(i) for first, last in byte_tokens.SETTLED for i in range(first, last + 1)]
+    rng = np.random.default_rng(5)
+    texts = ["".join(every), " ".join(every), "a".join(every), "\n1".join(every)]
+    texts += ["".join(rng.choice(list(" \t\n\x1c\x85\u2028\u3000'stelv1½_é中-"), 40)) for _ in range(2000)]
+    for text in texts:
+        assert byte_tokens.settled_split().findall(text) == regex.findall(byte_tokens.SPLIT, text)
+
+
+def test_forgotten_splits_are_found_again(ranks, monkeypatch):
+    monkeypatch.setattr(byte_tokens, "REMEMBERED_SPLITS", 3)
+    coder = byte_tokens.ByteEncoder(ranks)
+    decode = byte_tokens.ByteDecoder(ranks)
+    texts = [f"wordly{'abcdefg'[i % 7]} of thingness{'uvxyz'[i % 5]}" for i in range(70)]
+    ids = [coder(text) for text in texts]
+    assert ids[:35] == ids[35:]
+    assert list(map(decode, ids)) == texts
+    assert len(coder.known) < 12
+
+
 def test_a_character_may_spread_over_tokens_that_are_decoded_apart(ranks, monkeypatch):
     monkeypatch.setattr(byte_tokens, "DECODED_IDS", 1)
     encode, decode = byte_tokens.ByteEncoder(ranks), byte_tokens.ByteDecoder(ranks)
